@@ -1,0 +1,23 @@
+"""Dimension handling: broadcast a small side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task. Committee
+# codes and edition hosts are a few hundred rows; a side past this bound is
+# joined by a shuffle instead.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large. Beyond the bound the DataFrame is
+    returned unmarked and Spark plans a shuffle join, which adaptive execution
+    may still turn into a broadcast from runtime sizes.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
