@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import countries, fact as fact_plans, hosting, leaderboards, participation, reports, samples, sports
+from podium.plans import (countries, fact as fact_plans, hosting, leaderboards, participation, reports, revisions,
+                          samples, sports)
 from podium.plans.inputs import StudyInputs
 
 
@@ -289,3 +290,26 @@ def approx_athletes_by_country_edition(spark: SparkSession, source_dir: str) ->
 
 def approx_age_quantiles_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_age_quantiles_by_sport(_fact(spark, source_dir))
+
+
+# Medal revisions.
+
+def current_medal_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revisions.current_medal_decisions(_inputs(spark, source_dir).medal_revisions)
+
+
+def apply_medal_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revised fact, computed without storing it (see the table job for the merge)."""
+    i = _inputs(spark, source_dir)
+    return revisions.apply_medal_revisions(i.fact, revisions.current_medal_decisions(i.medal_revisions))
+
+
+def revised_medal_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = _inputs(spark, source_dir)
+    revised = revisions.apply_medal_revisions(i.fact, revisions.current_medal_decisions(i.medal_revisions))
+    return revisions.revised_medal_table(revised, i.fact)
+
+
+def revision_feed_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = _inputs(spark, source_dir)
+    return revisions.revision_feed_quality(i.medal_revisions, i.fact)

@@ -232,3 +232,23 @@ SELECT 'unknown_host_country', h.host_country, count(*)
 FROM host_games h WHERE NOT EXISTS (SELECT 1 FROM noc_regions n WHERE n.region = h.host_country)
 GROUP BY h.host_country
 """
+
+
+def _converts_sql(c: str) -> str:
+    return f"coalesce({_lenient_int_sql(c).replace('a.', '')} IS NOT NULL, false)"
+
+
+VALIDATE_RAW_ENTRIES_SQL = f"""
+SELECT a.*, CASE
+  WHEN NOT {_converts_sql('id')} THEN 'bad_id'
+  WHEN a.noc IS NULL OR NOT EXISTS (SELECT 1 FROM noc_regions n WHERE n.noc = a.noc) THEN 'unknown_noc'
+  WHEN NOT ((a.age IS NULL OR a.age = 'NA' OR {_converts_sql('age')})
+        AND (a.height IS NULL OR a.height = 'NA' OR {_converts_sql('height')})
+        AND (a.weight IS NULL OR a.weight = 'NA' OR {_converts_sql('weight')})
+        AND (a.year IS NULL OR a.year = 'NA' OR {_converts_sql('year')})) THEN 'bad_number'
+  WHEN a.medal IS NULL OR a.medal NOT IN ('Gold', 'Silver', 'Bronze', 'NA') THEN 'bad_medal'
+  WHEN a.sex IS NULL OR a.sex NOT IN ('M', 'F') THEN 'bad_sex'
+END AS reason
+FROM athlete_events a
+WHERE reason IS NOT NULL
+"""

@@ -237,3 +237,9 @@ n AS (SELECT id, min(name) AS name FROM fact WHERE id IS NOT NULL GROUP BY id)
 SELECT r.sport, r.ranking, r.id, n.name, r.medals, r.gold
 FROM r LEFT JOIN n ON r.id = n.id WHERE r.ranking <= 3
 """)
+MEDAL_COUNTS_SQL = with_fact("""
+SELECT region AS country, games, count(*) FILTER (WHERE medal = 'Gold') AS gold,
+       count(*) FILTER (WHERE medal = 'Silver') AS silver, count(*) FILTER (WHERE medal = 'Bronze') AS bronze,
+       count(*) AS total
+FROM fact WHERE medal IN ('Gold', 'Silver', 'Bronze') GROUP BY region, games
+""")
