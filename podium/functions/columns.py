@@ -51,7 +51,9 @@ def lenient_int(c: str | Column) -> Column:
     sign = F.regexp_extract(text, r"^([+-]?)", 1)
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
     integer_text = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(text.rlike(_DECIMAL_TEXT), integer_text.try_cast("int"))
+    # Plain integer text converts directly; only text with a point takes the
+    # slower extraction of its integer part (coalesce stops at the first value).
+    return F.when(text.rlike(_DECIMAL_TEXT), F.coalesce(text.try_cast("int"), integer_text.try_cast("int")))
 
 
 def is_convertible_int(c: str | Column) -> Column:
@@ -111,6 +113,25 @@ def round2(c: str | Column) -> Column:
     return F.round(col_(c), 2)
 
 
+def exact_cents(c: str | Column) -> Column:
+    """A value already rounded to two decimals, as an exact decimal.
+
+    Sums and means of such values are then exact, so their rounding does not
+    depend on the order in which partitions are added up.
+    """
+    return col_(c).cast("decimal(38,2)")
+
+
+def exact_mean2(c: str | Column) -> Column:
+    """Mean of two-decimal values in exact arithmetic, rounded half up to two decimals."""
+    return F.round(F.avg(exact_cents(c)), 2).cast("double")
+
+
+def exact_sum2(c: str | Column) -> Column:
+    """Sum of two-decimal values in exact arithmetic, rounded to two decimals."""
+    return F.round(F.sum(exact_cents(c)), 2).cast("double")
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
     """True division that gives NULL instead of failing when the divisor is 0."""
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))

@@ -21,30 +21,43 @@ class StudyInputs:
     uses. The size checks behind the dimension broadcasts run once per object.
     """
 
-    def __init__(self, spark: SparkSession, events: DataFrame, noc_regions: DataFrame,
-                 host_games: DataFrame, medal_revisions: DataFrame | None = None,
-                 overrides: Mapping[str, str] = DEFAULT_OVERRIDES):
+    def __init__(self, spark: SparkSession, events: DataFrame | None = None, noc_regions: DataFrame | None = None,
+                 host_games: DataFrame | None = None, medal_revisions: DataFrame | None = None,
+                 overrides: Mapping[str, str] = DEFAULT_OVERRIDES, folder: str | None = None, fmt: str = "parquet"):
         self.spark = spark
-        self.events = events
-        self.noc_regions = noc_regions
-        self.host_games = host_games
-        self._medal_revisions = medal_revisions
+        self._given = {"events": events, "noc_regions": noc_regions, "host_games": host_games,
+                       "medal_revisions": medal_revisions}
+        self._folder, self._fmt = folder, fmt
         self.overrides = dict(overrides)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet",
                     overrides: Mapping[str, str] = DEFAULT_OVERRIDES) -> StudyInputs:
-        """Inputs read from ``<folder>/<table>.<fmt>``."""
-        inputs = cls(spark, raw.read_events(spark, folder, fmt), raw.read_noc_regions(spark, folder, fmt),
-                     raw.read_host_games(spark, folder, fmt), None, overrides)
-        inputs._folder, inputs._fmt = folder, fmt
-        return inputs
+        """Inputs read from ``<folder>/<table>.<fmt>``, each only when first used."""
+        return cls(spark, overrides=overrides, folder=folder, fmt=fmt)
+
+    def _input(self, name: str, reader) -> DataFrame:
+        if self._given[name] is None:
+            if self._folder is None:
+                raise ValueError(f"input {name} was neither given nor can be read from a folder")
+            self._given[name] = reader(self.spark, self._folder, self._fmt)
+        return self._given[name]
+
+    @property
+    def events(self) -> DataFrame:
+        return self._input("events", raw.read_events)
+
+    @property
+    def noc_regions(self) -> DataFrame:
+        return self._input("noc_regions", raw.read_noc_regions)
+
+    @property
+    def host_games(self) -> DataFrame:
+        return self._input("host_games", raw.read_host_games)
 
     @property
     def medal_revisions(self) -> DataFrame:
-        if self._medal_revisions is None:
-            self._medal_revisions = raw.read_medal_revisions(self.spark, self._folder, self._fmt)
-        return self._medal_revisions
+        return self._input("medal_revisions", raw.read_medal_revisions)
 
     @cached_property
     def fact(self) -> DataFrame:
