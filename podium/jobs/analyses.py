@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans import (countries, fact as fact_plans, hosting, leaderboards, participation, reports, revisions,
-                          samples, sports)
+                          samples, sports, trends)
 from podium.plans.inputs import StudyInputs
 
 
@@ -113,6 +113,14 @@ def female_share_by_edition(spark: SparkSession, source_dir: str) -> DataFrame:
     return participation.female_share_by_edition(_fact(spark, source_dir))
 
 
+def edition_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.edition_growth(_fact(spark, source_dir))
+
+
+def athlete_repeat_medal_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.athlete_repeat_medal_rate(_fact(spark, source_dir))
+
+
 # Sample editions and countries.
 
 def sample_medals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,6 +236,10 @@ def host_vs_field_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
     return hosting.host_vs_field_by_sport(*_hosted(spark, source_dir))
 
 
+def host_effect_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hosting.host_effect_by_sport(*_hosted(spark, source_dir))
+
+
 # Countries and sports.
 
 def country_averages(spark: SparkSession, source_dir: str) -> DataFrame:

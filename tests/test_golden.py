@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from podium.plans import countries, hosting, leaderboards, participation, samples, sports
+from podium.plans import countries, hosting, leaderboards, participation, samples, sports, trends
 from podium.plans.inputs import StudyInputs
 
 # Made-up entries for the test: id, sex, code, edition, sport, event, medal.
@@ -138,3 +138,54 @@ def test_samples(study):
         ("Cedar", "2000 Summer", 2), ("Cedar", "2004 Summer", 2)]
     medals = samples.sample_country_medals(study.fact, ["Cedar"], editions)
     assert [tuple(r) for r in medals.collect()] == [("Cedar", "2004 Summer", 2), ("Cedar", "2000 Summer", 1)]
+
+
+def test_edition_growth(study):
+    got = rows(trends.edition_growth(study.fact))
+    assert got == [
+        ("2000 Summer", "Summer", 2000, 7, 6, 3, 5, None, None, None, None, None, None),
+        ("2004 Summer", "Summer", 2004, 7, 6, 3, 6, "2000 Summer", 0, 0, 0, 1, 0.0),
+        ("2006 Winter", "Winter", 2006, 5, 5, 3, 4, None, None, None, None, None, None),
+    ]
+
+
+def test_athlete_repeat_medal_rate(study):
+    got = rows(trends.athlete_repeat_medal_rate(study.fact))
+    assert got == [
+        ("Athletics", "F", 1, 2, 1, 1, 1.0),
+        ("Athletics", "M", 1, 1, 0, 0, None),
+        ("Cricket", "M", 1, 1, 0, 0, None),
+        ("Fencing", "F", 1, 1, 0, 0, None),
+        ("Luge", "F", 1, 1, 0, 0, None),
+        ("Sailing", "F", 1, 1, 0, 0, None),
+        ("Sailing", "M", 2, 3, 1, 1, 1.0),
+    ]
+
+
+def test_athlete_repeat_medal_rate_odd_rows(spark):
+    # Made-up careers: a repeated row, a medal followed by no medal, an
+    # edition with an unknown year (sorted last) and a row without an id.
+    fact = spark.createDataFrame([
+        (1, "M", "Rowing", "1990 Summer", 1990, "Gold"),
+        (1, "M", "Rowing", "1990 Summer", 1990, "Gold"),
+        (1, "M", "Rowing", "1994 Summer", 1994, None),
+        (1, "M", "Rowing", "1998 Summer", 1998, "Silver"),
+        (2, "M", "Rowing", "1990 Summer", 1990, "Bronze"),
+        (2, "M", "Rowing", "1994 Summer", None, "Gold"),
+        (None, "M", "Rowing", "1990 Summer", 1990, "Gold"),
+    ], "id int, sex string, sport string, games string, year int, medal string")
+    assert rows(trends.athlete_repeat_medal_rate(fact)) == [("Rowing", "M", 2, 4, 2, 1, 0.5)]
+
+
+def test_host_effect_by_sport(study):
+    got = {r["sport"]: r for r in hosting.host_effect_by_sport(study.fact, study.hosts).collect()}
+    # Home entries by sport: Alder in 2000 (Athletics 2, Sailing 2), Birch in
+    # 2004 (Sailing 1, Fencing 1, Hockey 2), Cedar in 2006 (Luge 2).
+    assert sorted(got) == ["Athletics", "Fencing", "Hockey", "Luge", "Sailing"]
+    sailing = got["Sailing"]
+    assert (sailing["entries_home"], sailing["medals_home"], sailing["entries_away"], sailing["medals_away"]) == \
+        (3, 3, 1, 1)
+    athletics = got["Athletics"]
+    assert (athletics["entries_home"], athletics["medals_home"], athletics["entries_away"],
+            athletics["medals_away"]) == (2, 2, 4, 3)
+    assert athletics["rate_treated"] == 1.0 and athletics["rate_control"] == 0.75
