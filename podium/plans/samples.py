@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal
+from podium.operators.dims import bounded_broadcast
 from podium.plans.fact import with_fact
 
 # Editions sampled by default: 1996 Summer, 1908 Summer, 1924 Summer, 2010 Winter.
@@ -22,7 +23,7 @@ def sample_countries(hosts: DataFrame, editions: Sequence[str] = SAMPLE_EDITIONS
 
 def _in_countries(fact: DataFrame, countries: DataFrame | Sequence[str]) -> DataFrame:
     if isinstance(countries, DataFrame):
-        return fact.join(F.broadcast(countries), F.col("region") == F.col("country"), "left_semi")
+        return fact.join(bounded_broadcast(countries), F.col("region") == F.col("country"), "left_semi")
     return fact.where(F.col("region").isin(*countries))
 
 
@@ -38,8 +39,8 @@ def sample_country_entries(fact: DataFrame, countries: DataFrame | Sequence[str]
     """Entries (rows, not distinct ids) per sample country and sample edition.
 
     ``countries`` is a list or a one-column DataFrame ``country`` such as
-    :func:`sample_countries` (joined as a broadcast semi-join; the sample is
-    a handful of names). Every country is crossed with every edition.
+    :func:`sample_countries` (joined as a semi-join, broadcast after its
+    size is checked). One row per (country, edition) pair with entries.
     """
     return (_in_countries(fact.where(F.col("games").isin(*editions)), countries)
             .groupBy("region", "games").agg(F.count(F.lit(1)).alias("athletes"))
