@@ -76,16 +76,16 @@ def override_stored_region(ws: Workspace, overrides: Mapping[str, str] = DEFAULT
     return ws.save(override_region(ws.table(name), overrides), name)
 
 
-def export_fact_by_edition(fact: DataFrame, path: str, replace: bool = False) -> None:
+def export_fact_by_edition(fact: DataFrame, path: str) -> None:
     """Write the fact as Parquet partitioned by season and edition.
 
     Rows are range-partitioned on (season, games, id) first: each task then
     holds a contiguous slice of one or two editions, so it writes few files,
-    and a large edition is split over several tasks instead of one.
-    ``replace`` overwrites ``path``; otherwise the folder must not exist.
+    and a large edition is split over several tasks instead of one. The
+    folder ``path`` must not exist yet; an export never replaces files.
     """
     (fact.repartitionByRange("season", "games", "id")
-     .write.mode("overwrite" if replace else "errorifexists")
+     .write.mode("errorifexists")
      .partitionBy("season", "games").parquet(path))
 
 
