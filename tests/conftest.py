@@ -36,15 +36,19 @@ def odd_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="podium-tests-")
-    session = (SparkSession.builder.master("local[*]")
+    builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
+               .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
+    session = builder.getOrCreate()
+    # The shared folder comes from the installation's settings when it names
+    # one; only otherwise do the tests start again with a folder of their own
+    # (the setting cannot change while a session runs).
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", f"{scratch}/checkpoints").getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
