@@ -240,6 +240,10 @@ def host_effect_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
     return hosting.host_effect_by_sport(*_hosted(spark, source_dir))
 
 
+def host_medal_rate_by_offset(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.host_medal_rate_by_offset(*_hosted(spark, source_dir))
+
+
 # Countries and sports.
 
 def country_averages(spark: SparkSession, source_dir: str) -> DataFrame:

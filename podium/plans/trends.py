@@ -1,9 +1,11 @@
-"""Change over time: how editions grow and how often medallists win again.
+"""Change over time: how editions grow, how often medallists win again, and
+how a host fares in the editions around its own.
 
-Both questions compare each edition with the one before it, so both first
-reduce the fact to one row per edition (or per athlete, sport and edition)
-and only then order those rows with a window. A window partition therefore
-holds at most one row per edition, however many entries a key has.
+Each question compares an edition with its neighbours in time, so each first
+reduces the fact to one row per edition (or per athlete, sport and edition,
+or per country and edition) and only then orders those rows with a window.
+A window partition therefore holds at most one row per edition, however many
+entries a key has.
 """
 
 from __future__ import annotations
@@ -65,6 +67,50 @@ def athlete_repeat_medal_rate(fact: DataFrame) -> DataFrame:
             .withColumn("repeat_rate", ratio("repeats", "followed_editions")))
 
 
+# Editions before and after a hosting that are compared with it.
+HOSTING_SPAN = 2
+
+
+def host_medal_rate_by_offset(fact: DataFrame, hosts: DataFrame, span: int = HOSTING_SPAN) -> DataFrame:
+    """Medal rate of host countries in the editions around each hosting.
+
+    Editions of a season are numbered by year (then label). For every
+    hosting, the host's entries in the editions ``-span .. +span`` places
+    from the hosted one (same season) are collected under that offset, so
+    offset 0 is the hosted edition and the others show the country's own
+    level before and after. Per offset: hosting events with entries there,
+    entries, medal rows, medals per entry and the host's share of the medal
+    rows of those editions.
+
+    Each hosting is paired with its offsets by an explicit list and an
+    equality join to the numbered editions, so no join pairs a hosting with
+    every edition of its season.
+    """
+    is_medal_row = F.coalesce(is_medal(), F.lit(False))
+    editions = (fact.groupBy("games")
+                .agg(F.min("season").alias("season"), F.min("year").alias("year"),
+                     F.count_if(is_medal_row).alias("edition_medals")))
+    numbered = editions.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("season").orderBy(F.asc_nulls_last("year"), F.asc("games"))))
+    hostings = (hosts.where(F.col("host_country").isNotNull()).select("game", "host_country").distinct()
+                .join(numbered.select(F.col("games").alias("h_games"), F.col("season").alias("h_season"),
+                                      F.col("pos").alias("h_pos")), F.col("game") == F.col("h_games"))
+                .withColumn("edition_offset", F.explode(F.sequence(F.lit(-span), F.lit(span))))
+                .withColumn("t_pos", F.col("h_pos") + F.col("edition_offset")))
+    around = hostings.join(numbered, (F.col("season") == F.col("h_season")) & (F.col("pos") == F.col("t_pos")))
+    per_country = (fact.where(F.col("region").isNotNull())
+                   .groupBy(F.col("region").alias("c_region"), F.col("games").alias("c_games"))
+                   .agg(F.count(F.lit(1)).alias("entries"), F.count_if(is_medal_row).alias("medals")))
+    paired = around.join(per_country, (F.col("c_games") == F.col("games"))
+                         & (F.col("c_region") == F.col("host_country")))
+    return (paired.groupBy("edition_offset")
+            .agg(F.count(F.lit(1)).alias("hostings"), F.sum("entries").alias("entries"),
+                 F.sum("medals").alias("medals"), F.sum("edition_medals").alias("edition_medals"))
+            .select("edition_offset", "hostings", "entries", "medals",
+                    ratio("medals", "entries").alias("medal_rate"),
+                    ratio("medals", "edition_medals").alias("medal_share")))
+
+
 # Reference SQL (DuckDB), with the windows over the plain per-edition groups.
 EDITION_GROWTH_SQL = with_fact("""
 WITH e AS (
@@ -93,3 +139,23 @@ SELECT sport, sex, count(DISTINCT id) AS medallists, count(*) AS medal_editions,
        coalesce(sum(next_won), 0) / nullif(count(next_won), 0) AS repeat_rate
 FROM n WHERE won = 1 GROUP BY sport, sex
 """)
+HOST_MEDAL_RATE_BY_OFFSET_SQL = with_fact("""
+WITH e AS (
+  SELECT games, min(season) AS season, min(year) AS year,
+         count(*) FILTER (WHERE medal IN ('Gold', 'Silver', 'Bronze')) AS edition_medals
+  FROM fact GROUP BY games),
+idx AS (SELECT *, row_number() OVER (PARTITION BY season ORDER BY year NULLS LAST, games) AS pos FROM e),
+h AS (SELECT DISTINCT game, host_country FROM host_games WHERE host_country IS NOT NULL),
+hp AS (SELECT h.game, h.host_country, idx.season, idx.pos FROM h JOIN idx ON h.game = idx.games),
+c AS (
+  SELECT region, games, count(*) AS entries,
+         count(*) FILTER (WHERE medal IN ('Gold', 'Silver', 'Bronze')) AS medals
+  FROM fact WHERE region IS NOT NULL GROUP BY region, games),
+w AS (
+  SELECT idx.pos - hp.pos AS edition_offset, c.entries, c.medals, idx.edition_medals
+  FROM hp JOIN idx ON idx.season = hp.season AND idx.pos BETWEEN hp.pos - 2 AND hp.pos + 2
+  JOIN c ON c.games = idx.games AND c.region = hp.host_country)
+SELECT edition_offset, count(*) AS hostings, sum(entries) AS entries, sum(medals) AS medals,
+       sum(medals) / nullif(sum(entries), 0) AS medal_rate, sum(medals) / nullif(sum(edition_medals), 0) AS medal_share
+FROM w GROUP BY edition_offset
+""")

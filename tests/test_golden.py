@@ -189,3 +189,15 @@ def test_host_effect_by_sport(study):
     assert (athletics["entries_home"], athletics["medals_home"], athletics["entries_away"],
             athletics["medals_away"]) == (2, 2, 4, 3)
     assert athletics["rate_treated"] == 1.0 and athletics["rate_control"] == 0.75
+
+
+def test_host_medal_rate_by_offset(study):
+    # Summer editions are numbered 2000 -> 1, 2004 -> 2; Winter 2006 -> 1.
+    # Alder (2000) is seen at offsets 0 and +1, Birch (2004) at -1 and 0,
+    # Cedar (2006) at 0 only. Medal rows per edition: 6, 5 and 1.
+    got = rows(trends.host_medal_rate_by_offset(study.fact, study.hosts))
+    assert got == [
+        (-1, 1, 1, 1, 1.0, pytest.approx(1 / 6)),
+        (0, 3, 10, 7, 0.7, pytest.approx(7 / 12)),
+        (1, 1, 1, 1, 1.0, pytest.approx(1 / 5)),
+    ]
