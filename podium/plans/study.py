@@ -4,11 +4,17 @@ Loads the three raw tables, stores the fact once, stores both leaderboards,
 registers the named views, and computes every analysis from the stored
 tables. The result lists each analysis with its row count. A step that
 fails stops the run and names the step.
+
+The analyses are independent Spark jobs over the stored fact, so a few of
+them are submitted at a time from driver threads; the scheduler then fills
+executors that one job's small final stages would leave idle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -29,7 +35,13 @@ class StudyStepError(RuntimeError):
         self.step = step
 
 
-def _step(name: str, fn: Callable[[], DataFrame]) -> DataFrame:
+# Analyses whose jobs run at the same time.
+CONCURRENT_RESULTS = 4
+
+T = TypeVar("T")
+
+
+def _step(name: str, fn: Callable[[], T]) -> T:
     try:
         return fn()
     except Exception as exc:
@@ -38,12 +50,14 @@ def _step(name: str, fn: Callable[[], DataFrame]) -> DataFrame:
 
 def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", fmt: str = "parquet",
               editions: Sequence[str] = SAMPLE_EDITIONS, sample_countries: Sequence[str] | None = None,
-              overrides: Mapping[str, str] = DEFAULT_OVERRIDES, root: str | None = None) -> DataFrame:
+              overrides: Mapping[str, str] = DEFAULT_OVERRIDES, root: str | None = None,
+              concurrency: int = CONCURRENT_RESULTS) -> DataFrame:
     """Run the study from ``source_dir`` into ``namespace``; one row per result.
 
     ``sample_countries`` defaults to the host countries of ``editions``.
     Rerunning stores the same tables again under fresh files and gives the
-    same output.
+    same output. ``concurrency`` bounds how many analyses run at once (1 runs
+    them one after another).
     """
     ws = Workspace(spark, namespace, root)
     events = _step("load_athlete_events", lambda: storage.load_athlete_events(
@@ -108,6 +122,11 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
         "sport_medal_ratio": lambda: sports.sport_medal_ratio(fact),
         "sport_medal_ratio_individual": lambda: sports.sport_medal_ratio_individual(fact),
     }
-    counts = [(name, _step(name, lambda make=make: make()).count()) for name, make in results.items()]
+    def count(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, make = item
+        return name, _step(name, lambda: make().count())
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        counts = list(pool.map(count, results.items()))
     schema = StructType([StructField("result", StringType()), StructField("rows", LongType())])
     return spark.createDataFrame(counts, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from podium.jobs import analyses, tables
 from podium.plans import fact, leaderboards, reports
 from podium.plans.fact import FACT_SCHEMA
+from podium.plans.study import StudyStepError, run_study
 from tests.compare import assert_same_rows, bag, duck_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -95,6 +96,13 @@ def test_run_study_counts_match_single_queries(spark, sf0001):
     for view in ("athletes_mixed_events", "medals_mixed_events", "gold_medals_mixed_events",
                  "score_mixed_events", "athletes_avg_comparison", "medals_avg_comparison"):
         assert spark.catalog.tableExists(view)
-    again = {r["result"]: r["rows"] for r in tables.run_study(spark, sf0001).collect()}
+    # Run again with the analyses one at a time: same tables, same counts.
+    again = {r["result"]: r["rows"] for r in run_study(spark, sf0001, namespace="podium", concurrency=1).collect()}
     assert again == out
     assert spark.table("podium.top5_athletes").where(F.col("ranking") > 5).count() == 0
+
+
+def test_run_study_names_the_failing_step(spark, tmp_path):
+    with pytest.raises(StudyStepError) as err:
+        run_study(spark, str(tmp_path / "missing"), namespace="podium_missing")
+    assert err.value.step == "load_athlete_events"
