@@ -16,6 +16,7 @@ every step is a DataFrame aggregate, join or a distributed fit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal
+from podium.operators.dims import bounded_broadcast
 from podium.plans.reports import flag_home
 
 # Editions from this year on are scored; earlier ones train the model.
@@ -41,25 +43,42 @@ def _logit(p: Column) -> Column:
     return F.log(q / (F.lit(1.0) - q))
 
 
-def _smoothed_rate(train: DataFrame, key: str, prior: Column) -> DataFrame:
-    return (train.groupBy(key).agg(F.sum("label").alias("k"), F.count(F.lit(1)).alias("n"))
+def _smoothed_rate(counts: DataFrame, key: str, prior: Column) -> DataFrame:
+    """Per ``key``, the training medal rate pulled towards ``prior`` by
+    SMOOTHING pseudo-entries, from the pre-aggregated ``k`` and ``n``."""
+    return (counts.where(F.col("train")).groupBy(key).agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
             .select(key, ((F.col("k") + prior * SMOOTHING) / (F.col("n") + SMOOTHING)).alias(f"{key}_rate")))
 
 
 def medal_features(fact: DataFrame, hosts: DataFrame, score_from_year: int = SCORE_FROM_YEAR) -> DataFrame:
-    """Fact rows with a label, a train/score split and the model features."""
+    """Fact rows with a label, a train/score split and the model features.
+
+    Field sizes, the three group rates and the overall rate all come from one
+    aggregate of the rows per (edition, event, sport, country, split), which
+    is checkpointed to the session's checkpoint folder. The fact is therefore
+    read twice, once for that aggregate and once for the rows themselves,
+    and the aggregate holds one row per group, not per entry. The lookups
+    built from it (one row per edition and event, country, event or sport)
+    are broadcast after their size check, so the wide rows are never
+    shuffled to attach them.
+    """
     rows = (flag_home(fact, hosts)
             .withColumn("label", F.coalesce(is_medal(), F.lit(False)).cast("double"))
             .withColumn("train", F.col("year") < score_from_year))
-    field = rows.groupBy(F.col("games").alias("f_games"), F.col("event").alias("f_event")).agg(
-        F.count(F.lit(1)).alias("field"))
+    grouped = (rows.groupBy("games", "event", "sport", "region", "train")
+               .agg(F.sum("label").alias("k"), F.count(F.lit(1)).alias("n"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    # Persisted first so that writing the checkpoint does not compute it again.
+    counts = grouped.checkpoint(eager=True)
+    grouped.unpersist()
+    field = bounded_broadcast(counts.groupBy(F.col("games").alias("f_games"), F.col("event").alias("f_event"))
+                              .agg(F.sum("n").alias("field")))
     rows = (rows.join(field, (F.col("games") == F.col("f_games")) & F.col("event").eqNullSafe(F.col("f_event")), "left")
             .drop("f_games", "f_event"))
-    train = rows.where(F.col("train"))
-    prior = train.agg(F.avg("label").alias("prior"))
+    prior = counts.where(F.col("train")).agg(F.try_divide(F.sum("k"), F.sum("n")).alias("prior"))
     prior_value = F.lit(prior.first()["prior"] or 0.0)
     for key in ("region", "event", "sport"):
-        rows = rows.join(_smoothed_rate(train, key, prior_value), key, "left")
+        rows = rows.join(bounded_broadcast(_smoothed_rate(counts, key, prior_value)), key, "left")
     out = rows.select(
         "*",
         F.log(F.col("field").cast("double")).alias("log_field"),
