@@ -284,6 +284,10 @@ def medal_table_by_edition(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.medal_table_by_edition(_fact(spark, source_dir))
 
 
+def medal_concentration_by_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.medal_concentration_by_edition(_fact(spark, source_dir))
+
+
 def weighted_score_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weighted_score_by_country(_fact(spark, source_dir))
 

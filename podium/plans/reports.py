@@ -93,6 +93,35 @@ def medal_table_by_edition(fact: DataFrame) -> DataFrame:
             .select("country", "games", "gold", "silver", "bronze", "total", "ranking"))
 
 
+# Countries counted in the leading group of the concentration report.
+CONCENTRATION_TOP = 5
+
+
+def medal_concentration_by_edition(fact: DataFrame, top: int = CONCENTRATION_TOP) -> DataFrame:
+    """Per edition: how concentrated the medal rows are among countries.
+
+    Over medal rows with a known country: medal rows, countries with a medal,
+    the rows won by the ``top`` countries with most of them and their share,
+    and the Herfindahl index (the sum of squared country shares; 1 when one
+    country wins everything). Countries are ranked inside per-(edition,
+    country) counts, so a window partition holds one row per country.
+    """
+    per_country = (fact.where(is_medal() & F.col("region").isNotNull())
+                   .groupBy("games", "region")
+                   .agg(F.count(F.lit(1)).alias("medals"), F.min("season").alias("season"),
+                        F.min("year").alias("year")))
+    ranked = per_country.withColumn(
+        "rn", F.row_number().over(Window.partitionBy("games").orderBy(F.desc("medals"), F.asc("region"))))
+    per_edition = (ranked.groupBy("games")
+                   .agg(F.min("season").alias("season"), F.min("year").alias("year"),
+                        F.sum("medals").alias("medal_rows"), F.count(F.lit(1)).alias("medal_countries"),
+                        F.sum(F.when(F.col("rn") <= top, F.col("medals"))).alias("top_medals"),
+                        F.sum(F.col("medals") * F.col("medals")).alias("square_sum")))
+    return per_edition.select("games", "season", "year", "medal_rows", "medal_countries", "top_medals",
+                              ratio("top_medals", "medal_rows").alias("top_share"),
+                              ratio("square_sum", F.col("medal_rows") * F.col("medal_rows")).alias("hhi"))
+
+
 def weighted_score_by_country(fact: DataFrame) -> DataFrame:
     """Medal points (3/2/1) per (country, edition) with entries and athletes."""
     return (fact.groupBy(F.col("region").alias("country"), "games")
@@ -206,6 +235,17 @@ SELECT country, games, gold, silver, bronze, gold + silver + bronze AS total,
          AS ranking
 FROM m
 """)
+MEDAL_CONCENTRATION_BY_EDITION_SQL = with_fact("""
+WITH c AS (
+  SELECT games, region, count(*) AS medals, min(season) AS season, min(year) AS year
+  FROM fact WHERE medal IN ('Gold', 'Silver', 'Bronze') AND region IS NOT NULL GROUP BY games, region),
+r AS (SELECT *, row_number() OVER (PARTITION BY games ORDER BY medals DESC, region) AS rn FROM c)
+SELECT games, min(season) AS season, min(year) AS year, sum(medals) AS medal_rows, count(*) AS medal_countries,
+       sum(medals) FILTER (WHERE rn <= 5) AS top_medals,
+       sum(medals) FILTER (WHERE rn <= 5) / sum(medals) AS top_share,
+       sum(medals * medals) / (sum(medals) * sum(medals)) AS hhi
+FROM r GROUP BY games
+""")
 WEIGHTED_SCORE_BY_COUNTRY_SQL = with_fact(f"""
 SELECT region AS country, games, count(*) AS entries, count(DISTINCT id) AS athletes,
        sum(CASE WHEN medal = 'Gold' THEN 3 WHEN medal = 'Silver' THEN 2 WHEN medal = 'Bronze' THEN 1 ELSE 0 END)::BIGINT AS score,

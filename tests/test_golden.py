@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from podium.plans import countries, hosting, leaderboards, participation, samples, sports, trends
+from podium.plans import countries, hosting, leaderboards, participation, reports, samples, sports, trends
 from podium.plans.inputs import StudyInputs
 
 # Made-up entries for the test: id, sex, code, edition, sport, event, medal.
@@ -201,3 +201,17 @@ def test_host_medal_rate_by_offset(study):
         (0, 3, 10, 7, 0.7, pytest.approx(7 / 12)),
         (1, 1, 1, 1, 1.0, pytest.approx(1 / 5)),
     ]
+
+
+def test_medal_concentration_by_edition(study):
+    # Medal rows per country: 2000 Alder 4, Birch 1, Cedar 1; 2004 Alder 1,
+    # Birch 2, Cedar 2 (a tie for first); 2006 Cedar 1 (ZZZ is dropped).
+    got = rows(reports.medal_concentration_by_edition(study.fact))
+    assert got == [
+        ("2000 Summer", "Summer", 2000, 6, 3, 6, 1.0, pytest.approx(18 / 36)),
+        ("2004 Summer", "Summer", 2004, 5, 3, 5, 1.0, pytest.approx(9 / 25)),
+        ("2006 Winter", "Winter", 2006, 1, 1, 1, 1.0, 1.0),
+    ]
+    leaders = {r["games"]: (r["top_medals"], r["top_share"])
+               for r in reports.medal_concentration_by_edition(study.fact, top=1).collect()}
+    assert leaders == {"2000 Summer": (4, pytest.approx(4 / 6)), "2004 Summer": (2, 0.4), "2006 Winter": (1, 1.0)}
