@@ -94,13 +94,15 @@ def hosting_permutation_test(fact: DataFrame, hosts: DataFrame, replicates: int
                    .agg(F.count(F.lit(1)).alias("entries"), F.count_if(is_medal()).alias("medals")))
     totals = per_edition.agg(F.sum("entries").alias("t_entries"), F.sum("medals").alias("t_medals"))
 
-    labels = host_rows.withColumn("slot", F.row_number().over(Window.orderBy("game", "host_country")))
-    reps = replicate(labels, replicates)
+    # Within each replicate, host rows in label order are paired position by
+    # position with the same rows in a hashed random order. Identical host
+    # rows are interchangeable, so ties between them do not change a result.
+    reps = replicate(host_rows, replicates)
     by_rep = Window.partitionBy("rep")
-    games_order = reps.withColumn("pos", F.row_number().over(by_rep.orderBy("slot")))
-    label_order = (reps.withColumn("pos", F.row_number().over(
-        by_rep.orderBy(hash_uniform(F.lit(seed), F.col("rep"), F.col("slot")), F.col("slot"))))
-        .select("rep", "pos", F.col("host_country").alias("label")))
+    games_order = reps.withColumn("pos", F.row_number().over(by_rep.orderBy("game", "host_country")))
+    draw = hash_uniform(F.lit(seed), F.col("rep"), F.col("game"), F.col("host_country"))
+    label_order = (reps.withColumn("pos", F.row_number().over(by_rep.orderBy(draw, "game", "host_country")))
+                   .select("rep", "pos", F.col("host_country").alias("label")))
     permuted = (games_order.join(label_order, ["rep", "pos"])
                 .select("rep", "game", F.col("label").alias("host_country")))
     observed = host_rows.withColumn("rep", F.lit(0))
