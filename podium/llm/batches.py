@@ -110,3 +110,24 @@ class SpanHasher:
         """The hash of every run of length bytes, by its first byte."""
         n = max(0, len(self._sums) - length)
         return mix((self._sums[length:length + n] - self._sums[:n]) * self._inverse[:n])
+
+
+class HashLookup:
+    """Positions in a sorted array of distinct 64-bit hashes, faster than a binary search.
+
+    The leading bits of a hash give the place to start from; few steps remain.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        bits = min(24, max(8, len(keys).bit_length() + 3))
+        self._shift = np.uint64(64 - bits)
+        self._begins = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self._shift)
+        self._steps = int(np.diff(self._begins, append=len(keys)).max())
+        self._keys = np.append(keys, np.uint64((1 << 64) - 1))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The position of each hash, or -1."""
+        at = self._begins[hashes >> self._shift]
+        for _ in range(self._steps):
+            at += self._keys[at] < hashes
+        return np.where((self._keys[at] == hashes) & (at < len(self._keys) - 1), at, -1)
