@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tables import ensure_checkpoint_dir
+from podium.llm.tables import checkpoint_dir
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     counts and checksums reach the driver, and no neighbourhood is gathered in
     one place: minima combine before the shuffle.
     """
-    ensure_checkpoint_dir(links.sparkSession)
+    checkpoint_dir(links.sparkSession)
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
     links = links.where("node != parent").distinct().checkpoint()

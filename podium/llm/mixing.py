@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from podium.llm.tables import ensure_checkpoint_dir, read_table
+from podium.llm.tables import checkpoint_dir, read_table
 
 BLOCKS = 256
 STEPS = 40
@@ -77,7 +77,7 @@ def mix_sources(documents: DataFrame, entropy: float | None = ENTROPY, max_repea
     other; sources without tokens are left out. Existing columns named epoch or
     place are replaced.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    checkpoint_dir(documents.sparkSession)
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
     blocks = (documents.groupBy("source", block.alias("block")).agg(F.sum(count_tokens(F.col("text"))).alias("tokens"))
               .checkpoint())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.batches import TextSlice, find_words, lower_ascii
 from podium.llm.components import connected_components
-from podium.llm.tables import ensure_checkpoint_dir, measure_texts, read_table
+from podium.llm.tables import checkpoint_dir, measure_texts, read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -123,7 +123,7 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     any other. Null ids stay as rows but name no component unless no other id
     is in it. Repeated rows are kept.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    checkpoint_dir(documents.sparkSession)
     marked = measure_texts(documents, ["doc_id"], "text", "print long",
                            lambda part: [fingerprints(part).view(np.int64)]).checkpoint()
     least = marked.groupBy("print").agg(F.min("doc_id").alias("least"))

@@ -21,15 +21,14 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the installation's shared checkpoint folder; where none is set (a
-    local session), make a scratch folder for this session."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder: the shared one that the installation
+    names in spark.checkpoint.dir, or, where none is set (a local session), a
+    scratch folder made for this session."""
     context = spark.sparkContext
     if context._jsc.sc().getCheckpointDir().isEmpty():
-        shared = context.getConf().get("spark.checkpoint.dir")
-        if not shared:
-            shared = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(shared)
+        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context._jsc.sc().getCheckpointDir().get()
 
 
 def measure_texts(rows: DataFrame, keep: Sequence[str], text: str, columns: str,
