@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from podium.llm.batches import SpanHasher
+from podium.llm.batches import SLICE_BYTES, SpanHasher
 
 
 class Repeats(NamedTuple):
@@ -49,58 +49,66 @@ def maximal_repeats(data: np.ndarray, offsets: np.ndarray, least: int) -> Repeat
     A repeat that begins at the start of a string counts as maximal there.
     """
     empty = np.zeros(0, np.int64)
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    start = np.flatnonzero(ends - np.arange(len(data)) >= least)
+    count = np.maximum(np.diff(offsets) - least + 1, 0)
+    string = np.repeat(np.arange(len(count), dtype=np.int32), count)
+    start = np.arange(len(string)) + np.repeat(offsets[:-1] - np.cumsum(count) + count, count)
     if not len(start):
         return Repeats(empty, empty, empty, empty)
     # only suffixes whose first bytes occur again can be in a group
-    key = SpanHasher(data).grams(least)[start]
+    key = np.empty(len(start), np.uint64)
+    for block in range(0, len(data), SLICE_BYTES):
+        own = slice(*np.searchsorted(start, [block, block + SLICE_BYTES]))
+        key[own] = SpanHasher(data[block:block + SLICE_BYTES + least]).grams(least)[start[own] - block]
     order = np.argsort(key, kind="stable")
-    key, start = key[order], start[order]
-    first_of_run = np.diff(key, prepend=~key[0]) != 0
+    key = key[order]
+    again = np.diff(key) == 0
+    again = np.append(again, False) | np.append(False, again)
+    key, order = key[again], order[again]
+    start, string = start[order], string[order]
+    if not len(start):
+        return Repeats(empty, empty, empty, empty)
+    first_of_run = np.diff(key, prepend=~key[:1]) != 0
     run = np.cumsum(first_of_run) - 1
-    at_border = np.zeros(len(data) + 1, bool)
-    at_border[offsets] = True
-    before = np.where(at_border[start], -1, data[start - 1].astype(np.int16))
+    before = np.where(start == offsets[string], -1, data[start - 1].astype(np.int16))
     changes = (before == -1) | ~first_of_run & (before != np.roll(before, 1))
-    size, diverse = np.bincount(run), np.bincount(run, changes)
-    wanted = ((size > 1) & (diverse > 0))[run]
-    start, before, run = start[wanted], before[wanted], run[wanted]
+    wanted = (np.bincount(run, changes) > 0)[run]
+    start, before, run, end = start[wanted], before[wanted], run[wanted], offsets[string[wanted] + 1]
     if not len(start):
         return Repeats(empty, empty, empty, empty)
 
-    width = int((ends[start] - start).max())
+    width = int((end - start).max())
     if width <= 4 * least:
-        start, before, shared = _sorted_short(data, ends, start, before, run, width)
+        start, before, shared = _sorted_short(data, start, end, before, run, width)
     else:
-        start, before, shared = _sorted_long(data, ends, start, before)
+        start, before, shared = _sorted_long(data, start, end, before)
     length, first, last = prefix_intervals(shared, least)
     border, change = np.cumsum(before == -1), np.cumsum(np.diff(before, prepend=before[0]) != 0)
     left_diverse = (border[last] - border[first] + (before[first] == -1) > 0) | (change[last] > change[first])
     return Repeats(start, length[left_diverse], first[left_diverse], last[left_diverse])
 
 
-def _sorted_short(data, ends, start, before, run, width):
+def _sorted_short(data: np.ndarray, start: np.ndarray, end: np.ndarray, before: np.ndarray, run: np.ndarray,
+                  width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort suffixes of bounded length as rows of bytes, eight bytes at a time."""
     room = -(-width // 8) * 8
     padded = np.concatenate([data, np.zeros(room, np.uint8)])
     rows = np.lib.stride_tricks.sliding_window_view(padded, room)[start]
-    rows[np.arange(room) >= (ends[start] - start)[:, None]] = 0
+    left = end - start
+    rows[np.arange(room) >= left[:, None]] = 0
     order = np.lexsort((*rows.view(">u8").T[::-1], run))
-    rows, start, before = rows[order], start[order], before[order]
-    same = np.cumprod(rows[1:] == rows[:-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
-    room_left = ends[start] - start
-    return start, before, np.append(0, np.minimum(same, np.minimum(room_left[1:], room_left[:-1])))
-
-
-def _sorted_long(data, ends, start, before):
-    """Sort suffixes of any length as bytes; neighbours are compared by growing steps."""
-    raw = data.tobytes()
-    order = np.array(sorted(range(len(start)), key=lambda i: raw[start[i]:ends[start[i]]]))
-    start, before = start[order], before[order]
-    shared = [0]
-    for a, b in zip(start[:-1].tolist(), start[1:].tolist()):
-        most = int(min(ends[a] - a, ends[b] - b))
-        differing = np.flatnonzero(data[a:a + most] != data[b:b + most])
-        shared.append(int(differing[0]) if len(differing) else most)
-    return start, before, np.array(shared)
+    rows, left = rows[order], left[order]
+    differs = rows[1:] != rows[:-1]
+    same = np.where(differs.any(axis=1), differs.argmax(axis=1), room)
+    return start[order], before[order], np.append(0, np.minimum(same, np.minimum(left[1:], left[:-1])))
+
+
+def _sorted_long(data: np.ndarray, start: np.ndarray, end: np.ndarray,
+                 before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort suffixes of any length as byte strings."""
+    raw, shared = data.tobytes(), [0]
+    order = np.array(sorted(range(len(start)), key=lambda i: raw[start[i]:end[i]]))
+    start, end = start[order], end[order]
+    for a, b, most in zip(start[:-1].tolist(), start[1:].tolist(), np.minimum(end[:-1] - start[:-1], end[1:] - start[1:])):
+        differs = data[a:a + most] != data[b:b + most]
+        shared.append(int(differs.argmax()) if differs.any() else int(most))
+    return start, before[order], np.array(shared)

@@ -33,6 +33,7 @@ from podium.llm.tables import partitions, read_table
 LENGTH = 50
 ANCHOR = 24
 PART_DOCUMENTS = 4096
+SHARDS_PER_PART = 8
 _AROUND = LENGTH - ANCHOR
 
 
@@ -147,22 +148,27 @@ def mark_repeats(parts: DataFrame, shards: int) -> DataFrame:
         if not len(table) or not len(shared):
             return _table([], _SURROUNDINGS)
         part, known = table["part"][0].as_py(), np.sort(_joined(shared["keys"], np.uint64))
-        (ids, row, texts), result = with_ids(table), []
-        for piece in text_slices(texts, 1 << 22):
+        ids, row, texts = with_ids(table)
+        found = []
+        for piece in text_slices(texts):
             key, place, text = find_anchors(piece)
             shard = _shards(key, shards)
             wanted = np.isin((shard.astype(np.uint64) << np.uint64(32)) | (key & np.uint64(0xFFFFFFFF)), known)
-            place, text, shard = place[wanted], text[wanted], shard[wanted]
+            place, text = place[wanted], text[wanted]
             start = np.maximum(place - _AROUND, piece.offsets[text])
             length = np.minimum(place + LENGTH, piece.offsets[text + 1]) - start
             padded = np.append(piece.data, np.zeros(2 * LENGTH, np.uint8))
-            around = np.lib.stride_tricks.sliding_window_view(padded, LENGTH + _AROUND)
-            for s, *packed, which in _by_group(shard, ids[piece.first + text], row[piece.first + text],
-                                               start - piece.offsets[text], length.astype(np.uint8), np.arange(len(shard))):
-                which = np.frombuffer(which, np.int64)
-                data = around[start[which]]
-                data = data[np.arange(LENGTH + _AROUND) < length[which][:, None]]
-                result.append((s, part, *packed, data.tobytes()))
+            around = np.lib.stride_tricks.sliding_window_view(padded, LENGTH + _AROUND)[start]
+            found.append((shard[wanted], ids[piece.first + text], row[piece.first + text], start - piece.offsets[text],
+                          length.astype(np.uint8), around))
+        if not found:
+            return _table([], _SURROUNDINGS)
+        shard, *columns = map(np.concatenate, zip(*found))
+        result = []
+        for s, *packed, lengths, around in _by_group(shard, *columns):
+            around = np.frombuffer(around, np.uint8).reshape(-1, LENGTH + _AROUND)
+            inside = np.arange(LENGTH + _AROUND) < np.frombuffer(lengths, np.uint8)[:, None]
+            result.append((s, part, *packed, lengths, around[inside].tobytes()))
         return _table(result, _SURROUNDINGS)
 
     def mark(table: pa.Table) -> pa.Table:
@@ -202,7 +208,7 @@ def _rewrite(documents: DataFrame, rewrite: Callable[[pa.Table, list[tuple[bytes
     count = max(-(-documents.count() // PART_DOCUMENTS), partitions(documents.sparkSession))
     row = F.xxhash64("doc_id", "text")  # tells apart the rows of one id
     parts = documents.select(F.pmod(row, F.lit(count)).alias("part"), row.alias("row"), F.struct("*").alias("document"))
-    marks = mark_repeats(parts, count)
+    marks = mark_repeats(parts, SHARDS_PER_PART * count)
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
         row, start, end = (_joined(marks[c], np.int64) for c in ("rows", "starts", "ends"))
