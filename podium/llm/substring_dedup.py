@@ -32,8 +32,8 @@ from podium.llm.tables import partitions, read_table
 
 LENGTH = 50
 ANCHOR = 24
-PART_DOCUMENTS = 4096
-SHARDS_PER_PART = 8
+PART_DOCUMENTS = 1024
+SHARDS_PER_PART = 2
 _AROUND = LENGTH - ANCHOR
 
 
@@ -84,6 +84,15 @@ def _by_group(group: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple]:
         yield int(group[a]), *(np.ascontiguousarray(x[order[a:b]]).tobytes() for x in arrays)
 
 
+def _merged(string: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans within strings of fewer than 256 bytes, with those that touch made one."""
+    order = np.argsort(string * 256 + start, kind="stable")
+    start, end = (string * 256 + start)[order], np.maximum.accumulate((string * 256 + end)[order])
+    first = np.flatnonzero(np.append(True, start[1:] > end[:-1])[:len(start)])
+    last = np.append(first[1:], len(start)) - 1
+    return start[first] // 256, start[first] % 256, end[last[:len(first)]] - start[first] // 256 * 256
+
+
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(schema)
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -93,7 +102,8 @@ _KEYS = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("once", pa.bina
 _SHARED = pa.schema([("part", pa.int64()), ("keys", pa.binary())])
 _SURROUNDINGS = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("ids", pa.binary()), ("rows", pa.binary()),
                            ("places", pa.binary()), ("lengths", pa.binary()), ("bytes", pa.binary())])
-_MARKS = pa.schema([("part", pa.int64()), ("rows", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())])
+_MARKS = pa.schema([("part", pa.int64()), ("rows", pa.binary()), ("starts", pa.binary()),
+                    ("lengths", pa.binary())])
 _TYPES = {pa.int64(): "long", pa.binary(): "binary"}
 
 
@@ -184,9 +194,10 @@ def mark_repeats(parts: DataFrame, shards: int) -> DataFrame:
         text = where[member]
         earliest = np.minimum.reduceat(ids[text], np.concatenate([[0], np.cumsum(size)[:-1]]))
         later = ids[text] > np.repeat(earliest, size)
-        text, member, length = text[later], member[later], np.repeat(found.length, size)[later]
-        start = place[text] + found.places[member] - offsets[text]
-        return _table(list(_by_group(part[text], row[text], start, start + length)), _MARKS)
+        text, begin = text[later], (found.places[member] - offsets[text])[later]
+        text, begin, end = _merged(text, begin, begin + np.repeat(found.length, size)[later])
+        return _table(list(_by_group(part[text], row[text], (place[text] + begin).astype(np.int32),
+                                     (end - begin).astype(np.uint8))), _MARKS)
 
     keys = parts.groupBy("part").applyInArrow(collect_keys, _ddl(_KEYS))
     shared = keys.groupBy("shard").applyInArrow(keep_shared, _ddl(_SHARED))
@@ -211,9 +222,10 @@ def _rewrite(documents: DataFrame, rewrite: Callable[[pa.Table, list[tuple[bytes
     marks = mark_repeats(parts, SHARDS_PER_PART * count)
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
-        row, start, end = (_joined(marks[c], np.int64) for c in ("rows", "starts", "ends"))
+        row, start = _joined(marks["rows"], np.int64), _joined(marks["starts"], np.int32)
         order = np.argsort(row, kind="stable")
-        row, start, end = row[order], start[order], end[order]
+        end = (start + _joined(marks["lengths"], np.uint8))[order]
+        row, start = row[order], start[order]
         rows = pa.Table.from_struct_array(table["document"])
         results = []
         for key, text in zip(table["row"].to_pylist(), rows["text"].to_pylist()):
