@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from podium.llm.batches import SpanHasher, TextSlice, text_slices
+from podium.llm.batches import SLICE_BYTES, SpanHasher, TextSlice, text_slices
 from podium.llm.repeats import maximal_repeats
 from podium.llm.tables import partitions, read_table
 
@@ -111,19 +111,40 @@ def _ddl(schema: pa.Schema) -> str:
     return ", ".join(f"{f.name} {_TYPES[f.type]}" for f in schema)
 
 
-def mark_repeats(parts: DataFrame, shards: int) -> DataFrame:
-    """Places of repeated passages, packed by part, for a table of part, row and document (with doc_id and text)."""
-    def with_ids(table: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Ids, rows and texts of the documents that have an id."""
+def find_copies(parts: DataFrame) -> DataFrame:
+    """part and rows of all documents whose whole text an earlier document has too."""
+    text = F.col("document.text")
+    texts = (parts.where(F.col("document.doc_id").isNotNull() & (F.octet_length(text) >= LENGTH))
+             .select("part", "row", "document.doc_id", F.xxhash64(text).alias("text_key")))
+    first = (texts.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+             .where("first_id < last_id"))
+    return (texts.join(first, "text_key").where("doc_id > first_id")
+            .groupBy(F.col("part").alias("of_part")).agg(F.collect_set("row").alias("copies"))
+            .select(F.col("of_part").alias("part"), "copies"))
+
+
+def _copies(table: pa.Table) -> np.ndarray:
+    return table["copies"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def mark_repeats(parts: DataFrame, copies: DataFrame, shards: int) -> DataFrame:
+    """Places of repeated passages, packed by part.
+
+    parts has part, row and document (with doc_id and text). Copies of whole
+    texts take no part: what they hold, their first document holds.
+    """
+    def originals(table: pa.Table, copies: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Ids, rows and texts of the documents that have an id and are no copies."""
         documents = pa.Table.from_struct_array(table["document"])
-        known = documents["doc_id"].is_valid()
-        documents = documents.filter(known)
-        return (documents["doc_id"].to_numpy(), table["row"].filter(known).to_numpy(),
-                documents["text"].combine_chunks())
+        wanted = documents["doc_id"].is_valid().to_numpy() & ~np.isin(table["row"].to_numpy(), _copies(copies))
+        documents = documents.filter(pa.array(wanted))
+        return documents["doc_id"].to_numpy(), table["row"].to_numpy()[wanted], documents["text"].combine_chunks()
 
-    def collect_keys(table: pa.Table) -> pa.Table:
+    def collect_keys(table: pa.Table, copies: pa.Table) -> pa.Table:
+        if not len(table):
+            return _table([], _KEYS)
         part, keys, owners = table["part"][0].as_py(), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        ids, _, texts = with_ids(table)
+        ids, _, texts = originals(table, copies)
         for piece in text_slices(texts):
             key, _, text = find_anchors(piece)
             keys.append(key)
@@ -143,22 +164,19 @@ def mark_repeats(parts: DataFrame, shards: int) -> DataFrame:
         return _table(rows, _KEYS)
 
     def keep_shared(table: pa.Table) -> pa.Table:
-        once = [np.frombuffer(b, np.uint32) for b in table["once"].to_pylist()]
-        often = [np.frombuffer(b, np.uint32) for b in table["often"].to_pylist()]
-        key, count = np.unique(np.concatenate([*once, *often, *often]), return_counts=True)
-        shared = key[count > 1]
-        shard = np.uint64(table["shard"][0].as_py())
-        rows = []
-        for part, a, b in zip(table["part"].to_pylist(), once, often):
-            own = np.concatenate([a[np.isin(a, shared)], b])
-            rows.append((part, ((shard << np.uint64(32)) | own.astype(np.uint64)).tobytes()))
-        return _table(rows, _SHARED)
+        columns = [[np.frombuffer(b, np.uint32) for b in table[c].to_pylist()] for c in ("once", "often")]
+        key, which, count = np.unique(np.concatenate([*columns[0], *columns[1]]), return_inverse=True, return_counts=True)
+        parts = np.concatenate([np.repeat(table["part"].to_numpy(), [len(k) for k in keys]) for keys in columns])
+        shared = count[which] > 1
+        shared[sum(map(len, columns[0])):] = True
+        full = np.uint64(table["shard"][0].as_py() << 32) | key[which[shared]].astype(np.uint64)
+        return _table(list(_by_group(parts[shared], full)), _SHARED)
 
     def surround(table: pa.Table, shared: pa.Table) -> pa.Table:
-        if not len(table) or not len(shared):
+        if not len(table):
             return _table([], _SURROUNDINGS)
-        part, known = table["part"][0].as_py(), np.sort(_joined(shared["keys"], np.uint64))
-        ids, row, texts = with_ids(table)
+        part, known = table["part"][0].as_py(), _joined(shared["keys"].drop_null(), np.uint64)
+        ids, row, texts = originals(table, shared)
         found = []
         for piece in text_slices(texts):
             key, place, text = find_anchors(piece)
@@ -169,7 +187,7 @@ def mark_repeats(parts: DataFrame, shards: int) -> DataFrame:
             length = np.minimum(place + LENGTH, piece.offsets[text + 1]) - start
             padded = np.append(piece.data, np.zeros(2 * LENGTH, np.uint8))
             around = np.lib.stride_tricks.sliding_window_view(padded, LENGTH + _AROUND)[start]
-            found.append((shard[wanted], ids[piece.first + text], row[piece.first + text], start - piece.offsets[text],
+            found.append((shard[wanted], ids[piece.first + text], row[piece.first + text], (start - piece.offsets[text]).astype(np.int32),
                           length.astype(np.uint8), around))
         if not found:
             return _table([], _SURROUNDINGS)
@@ -182,29 +200,56 @@ def mark_repeats(parts: DataFrame, shards: int) -> DataFrame:
         return _table(result, _SURROUNDINGS)
 
     def mark(table: pa.Table) -> pa.Table:
-        ids, row, place = (_joined(table[c], np.int64) for c in ("ids", "rows", "places"))
-        offsets = np.concatenate([[0], np.cumsum(_joined(table["lengths"], np.uint8), dtype=np.int64)])
+        ids, row = (_joined(table[c], np.int64) for c in ("ids", "rows"))
+        place, length = _joined(table["places"], np.int32), _joined(table["lengths"], np.uint8).astype(np.int64)
         part = np.repeat(table["part"].to_numpy(), [len(b) // 8 for b in table["ids"].to_pylist()])
-        found = maximal_repeats(_joined(table["bytes"], np.uint8), offsets, LENGTH)
-        if not len(found.length):
-            return _table([], _MARKS)
-        where = np.searchsorted(offsets, found.places, "right") - 1
+        string, data, offsets = _distinct(_joined(table["bytes"], np.uint8), length)
+        first_id = np.full(len(offsets) - 1, np.iinfo(np.int64).max)
+        np.minimum.at(first_id, string, ids)
+        # a string that an earlier document has too is repeated as a whole
+        whole = np.flatnonzero((ids > first_id[string]) & (length >= LENGTH))
+        found = maximal_repeats(data, offsets, LENGTH)
         size = found.last - found.first + 1
-        member = np.repeat(found.first - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
-        text = where[member]
-        earliest = np.minimum.reduceat(ids[text], np.concatenate([[0], np.cumsum(size)[:-1]]))
-        later = ids[text] > np.repeat(earliest, size)
-        text, begin = text[later], (found.places[member] - offsets[text])[later]
-        text, begin, end = _merged(text, begin, begin + np.repeat(found.length, size)[later])
+        group = np.cumsum(size) - size
+        member = np.repeat(found.first - group, size) + np.arange(size.sum())
+        owner = np.searchsorted(offsets, found.places, "right")[member] - 1
+        earliest = np.minimum.reduceat(first_id[owner], group) if len(group) else group
+        later = first_id[owner] > np.repeat(earliest, size)
+        owner, begin = owner[later], found.places[member[later]] - offsets[owner[later]]
+        owner, begin, end = _merged(owner, begin, begin + np.repeat(found.length, size)[later])
+        # those marks hold for the string's first document, which may have it several times
+        of_first = np.flatnonzero(ids == first_id[string])
+        of_first = of_first[np.argsort(string[of_first], kind="stable")]
+        a, b = (np.searchsorted(string[of_first], owner, side) for side in ("left", "right"))
+        span = np.repeat(np.arange(len(owner)), b - a)
+        text = of_first[np.repeat(a - np.cumsum(b - a) + (b - a), b - a) + np.arange(len(span))]
+        text, begin, end = (np.concatenate(x) for x in ((whole, text), (np.zeros(len(whole), np.int64), begin[span]),
+                                                        (length[whole], end[span])))
         return _table(list(_by_group(part[text], row[text], (place[text] + begin).astype(np.int32),
                                      (end - begin).astype(np.uint8))), _MARKS)
 
-    keys = parts.groupBy("part").applyInArrow(collect_keys, _ddl(_KEYS))
+    by_part = parts.groupBy("part")
+    keys = by_part.cogroup(copies.groupBy("part")).applyInArrow(collect_keys, _ddl(_KEYS))
     shared = keys.groupBy("shard").applyInArrow(keep_shared, _ddl(_SHARED))
-    around = parts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(surround, _ddl(_SURROUNDINGS))
+    known = shared.unionByName(copies, allowMissingColumns=True)
+    around = by_part.cogroup(known.groupBy("part")).applyInArrow(surround, _ddl(_SURROUNDINGS))
     return around.groupBy("shard").applyInArrow(mark, _ddl(_MARKS))
 
 
+def _distinct(data: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For strings that stand one after another: the number of each among the distinct ones, and those."""
+    start = np.cumsum(length) - length
+    key = np.empty(len(start), np.uint64)
+    for block in range(0, len(data), SLICE_BYTES):
+        own = slice(*np.searchsorted(start, [block, block + SLICE_BYTES]))
+        near = start[own] - block
+        key[own] = SpanHasher(data[block:block + SLICE_BYTES + 256]).spans(near, near + length[own])
+    _, first, string = np.unique(key, return_index=True, return_inverse=True)
+    size = length[first]
+    offsets = np.append(0, np.cumsum(size))
+    return string, data[np.repeat(start[first] - offsets[:-1], size) + np.arange(offsets[-1])], offsets
+
+
 def _unmarked(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
     """The bytes outside the marks, the number of bytes removed and of runs."""
     depth = np.bincount(starts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1)
@@ -219,18 +264,24 @@ def _rewrite(documents: DataFrame, rewrite: Callable[[pa.Table, list[tuple[bytes
     count = max(-(-documents.count() // PART_DOCUMENTS), partitions(documents.sparkSession))
     row = F.xxhash64("doc_id", "text")  # tells apart the rows of one id
     parts = documents.select(F.pmod(row, F.lit(count)).alias("part"), row.alias("row"), F.struct("*").alias("document"))
-    marks = mark_repeats(parts, SHARDS_PER_PART * count)
+    copies = find_copies(parts)
+    marks = mark_repeats(parts, copies, SHARDS_PER_PART * count).unionByName(copies, allowMissingColumns=True)
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
-        row, start = _joined(marks["rows"], np.int64), _joined(marks["starts"], np.int32)
+        copies = set(_copies(marks).tolist())
+        row, start, length = (_joined(marks[c].drop_null(), t) for c, t in (("rows", np.int64), ("starts", np.int32),
+                                                                             ("lengths", np.uint8)))
         order = np.argsort(row, kind="stable")
-        end = (start + _joined(marks["lengths"], np.uint8))[order]
+        end = (start + length)[order]
         row, start = row[order], start[order]
         rows = pa.Table.from_struct_array(table["document"])
         results = []
         for key, text in zip(table["row"].to_pylist(), rows["text"].to_pylist()):
             data, own = (text or "").encode(), slice(*np.searchsorted(row, [key, key + 1]))
-            results.append(_unmarked(data, start[own], end[own]) if own.start < own.stop else (data, 0, 0))
+            if key in copies:
+                results.append((b"", len(data), 1))
+            else:
+                results.append(_unmarked(data, start[own], end[own]) if own.start < own.stop else (data, 0, 0))
         return rewrite(rows, results)
 
     return parts.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(cut, schema)
