@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.batches import SpanHasher, find_words, lower_ascii
 from podium.llm.html_blocks import Block, page_blocks
-from podium.llm.tables import read_table
+from podium.llm.tables import read_table, sample_by_hash
 
 PATH_SIZE, WORD_SIZE, OTHER_SIZE = 128, 16, 6
 HIDDEN = 16
@@ -229,8 +229,8 @@ def extract_pages(pages: DataFrame, sample_pages: int = 200) -> DataFrame:
     those whose ids hash lowest. Null and empty pages, and pages without an
     article, have an empty text. Repeated rows are extracted each.
     """
-    known = pages.where("html is not null").select("page_id", "html")
-    sample = known.orderBy(F.xxhash64("page_id"), F.length("html")).limit(sample_pages)
+    sample = sample_by_hash(pages.where("html is not null and page_id is not null").select("page_id", "html"),
+                            "page_id", sample_pages)
     texts = [Block((), b, 0) for (b,) in _sample_blocks(sample).orderBy("text").collect()]
     model = train_labeller(texts)
 

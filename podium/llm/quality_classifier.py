@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.batches import TextSlice
-from podium.llm.tables import measure_texts, read_table
+from podium.llm.tables import measure_texts, read_table, sample_by_hash
 
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 112 << 10
@@ -91,12 +91,11 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, per_label: int = 600
     driver is bounded. Two thirds of them make the dictionaries, the others
     the calibration. Labels other than 0 and 1 and null ids are left out.
     """
-    order = F.xxhash64("doc_id")
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("doc_id").isNotNull()).distinct()
-    chosen = [known.where(F.col("label") == k).orderBy(order, "doc_id").limit(per_label) for k in (0, 1)]
+    chosen = [sample_by_hash(known.where(F.col("label") == k), "doc_id", per_label) for k in (0, 1)]
     sample = (documents.select("doc_id", F.substring("text", 1, sample_chars).alias("text")).where("text != ''")
               .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-              .dropDuplicates(["doc_id", "label"]).orderBy(order, "doc_id", "label").toPandas())
+              .dropDuplicates(["doc_id", "label"]).orderBy(F.xxhash64("doc_id"), "doc_id", "label").toPandas())
     to_calibrate = np.arange(len(sample)) % 3 == 2
     texts = {k: sample.text[(sample.label == k) & ~to_calibrate].tolist() for k in (0, 1)}
     if not texts[0] or not texts[1]:

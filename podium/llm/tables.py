@@ -31,6 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context._jsc.sc().getCheckpointDir().get()
 
 
+def sample_by_hash(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most size rows, those whose key hashes lowest; only about twice as many are sorted."""
+    count = max(1, rows.count())
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    return rows.where(place < F.lit(int((2 * size + 50) / count * (1 << 30)))).orderBy(place, key).limit(size)
+
+
 def measure_texts(rows: DataFrame, keep: Sequence[str], text: str, columns: str,
                   measure: Callable[[TextSlice], Sequence[np.ndarray | pa.Array]]) -> DataFrame:
     """The columns in keep plus new ones that measure computes for the texts of each slice.
