@@ -138,8 +138,13 @@ def ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def percent_change(value: str | Column, base: str | Column) -> Column:
-    """``(value - base) / base * 100``, NULL when the base is NULL or 0."""
-    return F.try_divide(col_(value) - col_(base), col_(base)) * F.lit(100.0)
+    """``(value - base) / base * 100``, rounded half up to two decimals; NULL when the base is NULL or 0.
+
+    Both sides are counts or values rounded to two decimals, so decimal
+    arithmetic gives exact halves, which floating point can put on either side.
+    """
+    exact, start = col_(value).cast("decimal(16,2)"), col_(base).cast("decimal(16,2)")
+    return F.round(F.try_divide((exact - start) * F.lit(100), start), 2).cast("double")
 
 
 def safe_corr(x: str | Column, y: str | Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans import fact as fact_plans, hosting, leaderboards, reports, revisions, storage
+from podium.plans.fact import FACT_SCHEMA
 from podium.plans.inputs import StudyInputs
 from podium.plans.study import run_study as run_whole_study
 from podium.sources import raw
@@ -49,9 +50,10 @@ def override_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def describe_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the stored fact; where there is none, an empty one is declared first."""
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
-    storage.store_fact(ws, i.events, i.noc_regions)
+    if not ws.exists("fact"):
+        ws.save(spark.createDataFrame([], FACT_SCHEMA), "fact")
     return ws.describe("fact").select("col_name", "data_type", "comment")
 
 
@@ -109,7 +111,9 @@ def apply_medal_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = storage.store_fact(ws, i.events, i.noc_regions)
     decisions = revisions.current_medal_decisions(i.medal_revisions)
     ws.save(revisions.unmatched_decisions(stored, decisions), "unmatched_decisions")
-    return ws.save(revisions.apply_medal_revisions(stored, decisions), "fact")
+    revised = ws.save(revisions.apply_medal_revisions(stored, decisions), "revised_entries")
+    ws.save(storage.conform_to_fact(revised), "fact")  # without revision_id, so that later appends fit
+    return revised
 
 
 def hosting_impact_athletes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Reusable DataFrame shapes: roll-ups, top-k, treated-versus-control arms."""
 
-from podium.operators.dims import BROADCAST_ROW_LIMIT, bounded_broadcast
-from podium.operators.effects import arm_mean, flag_treated, proportion_test
+from podium.operators.effects import arm_mean, proportion_test
 from podium.operators.ranking import count_placings, count_placings_by, placings, top_k_per_group
 from podium.operators.rollup import distinct_per_period_total, two_level_rollup
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT", "bounded_broadcast", "arm_mean", "flag_treated", "proportion_test",
+    "arm_mean", "proportion_test",
     "count_placings", "count_placings_by", "placings", "top_k_per_group",
     "distinct_per_period_total", "two_level_rollup",
 ]

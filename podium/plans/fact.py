@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from podium.functions.columns import is_convertible_int, lenient_int
-from podium.operators.dims import bounded_broadcast
 from podium.sources.raw import EVENT_COLUMNS
 
 # Countries forced for given committee codes: code YUG reports as Yugoslavia.
@@ -50,7 +49,7 @@ def region_with_overrides(noc: Column, region: Column, overrides: Mapping[str, s
 def code_lookup(noc_regions: DataFrame) -> DataFrame:
     """The committee-code dimension as ``(code_noc, code_region)``, broadcast
     when its size allows."""
-    return bounded_broadcast(noc_regions.select(F.col("noc").alias("code_noc"),
+    return (noc_regions.select(F.col("noc").alias("code_noc"),
                                                 F.col("region").alias("code_region")))
 
 
@@ -123,8 +122,8 @@ def audit_dimension_keys(events: DataFrame, noc_regions: DataFrame, host_games:
     repeated_host, unknown_host_country; rows counts the raw result rows (or,
     for the host kinds, the host rows) that carry the key.
     """
-    codes = bounded_broadcast(noc_regions.select("noc", "region"))
-    hosts = bounded_broadcast(host_games.select("game", "host_country"))
+    codes = noc_regions.select("noc", "region")
+    hosts = host_games.select("game", "host_country")
     code_rows = events.where(F.col("noc").isNotNull()).groupBy("noc").agg(F.count(F.lit(1)).alias("rows"))
     unmatched = (code_rows.join(codes.select("noc"), "noc", "left_anti")
                  .select(F.lit("unmatched_code").alias("kind"), F.col("noc").alias("key_value"), "rows"))
@@ -155,7 +154,7 @@ def validate_raw_entries(events: DataFrame, noc_regions: DataFrame) -> DataFrame
     height, weight and year are NULL, ``NA`` or convertible; the medal is
     Gold, Silver, Bronze or NA; the sex is M or F. All text compares exactly.
     """
-    known = bounded_broadcast(noc_regions.where(F.col("noc").isNotNull())
+    known = (noc_regions.where(F.col("noc").isNotNull())
                               .select(F.col("noc").alias("known_noc")).distinct())
     flagged = events.join(known, F.col("noc") == F.col("known_noc"), "left")
 

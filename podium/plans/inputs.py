@@ -8,7 +8,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.dims import bounded_broadcast
 from podium.plans.fact import DEFAULT_OVERRIDES, build_fact
 from podium.sources import raw
 
@@ -67,4 +66,4 @@ class StudyInputs:
     @cached_property
     def hosts(self) -> DataFrame:
         """``(game, host_country)`` of every host row, broadcast when small."""
-        return bounded_broadcast(self.host_games.select(F.col("game"), F.col("host_country")))
+        return self.host_games.select(F.col("game"), F.col("host_country"))

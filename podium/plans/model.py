@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal
-from podium.operators.dims import bounded_broadcast
 from podium.plans.reports import flag_home
 
 # Editions from this year on are scored; earlier ones train the model.
@@ -71,14 +70,14 @@ def medal_features(fact: DataFrame, hosts: DataFrame, score_from_year: int = SCO
     # Persisted first so that writing the checkpoint does not compute it again.
     counts = grouped.checkpoint(eager=True)
     grouped.unpersist()
-    field = bounded_broadcast(counts.groupBy(F.col("games").alias("f_games"), F.col("event").alias("f_event"))
+    field = (counts.groupBy(F.col("games").alias("f_games"), F.col("event").alias("f_event"))
                               .agg(F.sum("n").alias("field")))
     rows = (rows.join(field, (F.col("games") == F.col("f_games")) & F.col("event").eqNullSafe(F.col("f_event")), "left")
             .drop("f_games", "f_event"))
     prior = counts.where(F.col("train")).agg(F.try_divide(F.sum("k"), F.sum("n")).alias("prior"))
     prior_value = F.lit(prior.first()["prior"] or 0.0)
     for key in ("region", "event", "sport"):
-        rows = rows.join(bounded_broadcast(_smoothed_rate(counts, key, prior_value)), key, "left")
+        rows = rows.join(_smoothed_rate(counts, key, prior_value), key, "left")
     out = rows.select(
         "*",
         F.log(F.col("field").cast("double")).alias("log_field"),

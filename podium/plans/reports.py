@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal, medal_points, ratio, round2
-from podium.operators.dims import bounded_broadcast
 from podium.operators.ranking import top_k_per_group
 from podium.plans.fact import with_fact
 
@@ -161,7 +160,7 @@ def top_medalists_per_sport(fact: DataFrame, k: int = 3) -> DataFrame:
                    .groupBy("sport", "id")
                    .agg(F.count(F.lit(1)).alias("medals"), _medal_count("Gold").alias("gold")))
     top = top_k_per_group(per_athlete, ["sport"], [F.desc("medals"), F.desc("gold"), F.asc("id")], k)
-    kept = bounded_broadcast(top.select("id").distinct())
+    kept = top.select("id").distinct()
     names = (fact.join(kept, "id", "left_semi").where(F.col("name").isNotNull())
              .groupBy("id").agg(F.min("name").alias("name")))
     return (top.join(names, "id", "left")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal
-from podium.operators.dims import bounded_broadcast
 from podium.plans.hosting import hosting_impact_athletes
 
 REPLICATES = 1000
@@ -89,7 +88,7 @@ def hosting_permutation_test(fact: DataFrame, hosts: DataFrame, replicates: int
     host_rows = hosts.where(F.col("host_country").isNotNull()).select("game", "host_country")
     hosted_games = host_rows.select(F.col("game").alias("games")).distinct()
     per_edition = (fact.where(F.col("region").isNotNull())
-                   .join(bounded_broadcast(hosted_games), "games", "left_semi")
+                   .join(hosted_games, "games", "left_semi")
                    .groupBy("region", "games")
                    .agg(F.count(F.lit(1)).alias("entries"), F.count_if(is_medal()).alias("medals")))
     totals = per_edition.agg(F.sum("entries").alias("t_entries"), F.sum("medals").alias("t_medals"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal
-from podium.operators.dims import bounded_broadcast
 from podium.plans.fact import with_fact
 
 # Editions sampled by default: 1996 Summer, 1908 Summer, 1924 Summer, 2010 Winter.
@@ -23,7 +22,7 @@ def sample_countries(hosts: DataFrame, editions: Sequence[str] = SAMPLE_EDITIONS
 
 def _in_countries(fact: DataFrame, countries: DataFrame | Sequence[str]) -> DataFrame:
     if isinstance(countries, DataFrame):
-        return fact.join(bounded_broadcast(countries), F.col("region") == F.col("country"), "left_semi")
+        return fact.join(countries, F.col("region") == F.col("country"), "left_semi")
     return fact.where(F.col("region").isin(*countries))
 
 

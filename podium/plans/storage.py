@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from podium.functions.columns import lenient_int
-from podium.operators.dims import bounded_broadcast
 from podium.plans.fact import DEFAULT_OVERRIDES, FACT_SCHEMA, build_fact, override_region, with_fact
 from podium.sources import raw
 from podium.sources.catalog import Workspace
@@ -113,7 +112,7 @@ def append_edition_results(ws: Workspace, events: DataFrame, noc_regions: DataFr
     an anti-join, broadcast after its size is checked). The append matches columns by
     position in the 16-column order and never replaces the table.
     """
-    chosen = bounded_broadcast(editions.select(F.col("games").alias("chosen_games")).distinct())
+    chosen = editions.select(F.col("games").alias("chosen_games")).distinct()
     cond = F.col("games") == F.col("chosen_games")
     earlier = events.join(chosen, cond, "left_anti")
     later = events.join(chosen, cond, "left_semi")

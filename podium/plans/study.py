@@ -2,7 +2,8 @@
 
 Loads the three raw tables, stores the fact once, stores both leaderboards,
 registers the named views, and computes every analysis from the stored
-tables. The result lists each analysis with its row count. A step that
+tables into a table of its own, result_<name>. The result lists each analysis
+with its stored row count. A step that
 fails stops the run and names the step.
 
 The analyses are independent Spark jobs over the stored fact, so a few of
@@ -19,7 +20,6 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from podium.operators.dims import bounded_broadcast
 from podium.plans import countries, hosting, leaderboards, participation, samples, sports, storage
 from podium.plans.fact import DEFAULT_OVERRIDES
 from podium.plans.samples import SAMPLE_EDITIONS
@@ -67,7 +67,7 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
     host_games = _step("load_host_games", lambda: storage.load_host_games(
         ws, raw.table_path(source_dir, "host_games", fmt), fmt))
     fact = _step("build_fact", lambda: storage.store_fact(ws, events, noc, overrides))
-    hosts = _step("hosts", lambda: bounded_broadcast(host_games.select("game", "host_country")))
+    hosts = _step("hosts", lambda: host_games.select("game", "host_country"))
     top_a = _step("top5_athletes", lambda: ws.save(leaderboards.top5_athletes(fact, hosts), "top5_athletes"))
     top_m = _step("top5_medals", lambda: ws.save(leaderboards.top5_medals(fact, hosts), "top5_medals"))
 
@@ -124,7 +124,7 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
     }
     def count(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, make = item
-        return name, _step(name, lambda: make().count())
+        return name, _step(name, lambda: ws.save(make(), f"result_{name}").count())
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         counts = list(pool.map(count, results.items()))

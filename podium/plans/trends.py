@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.columns import is_medal, percent_change, ratio, round2
+from podium.functions.columns import is_medal, percent_change, ratio
 from podium.plans.fact import with_fact
 
 # Measures of an edition compared with the previous edition of its season.
@@ -39,7 +39,7 @@ def edition_growth(fact: DataFrame) -> DataFrame:
     return per_edition.select(
         "games", "season", "year", *EDITION_MEASURES,
         F.lag("games").over(w).alias("previous_games"), *changes,
-        round2(percent_change(F.col("athletes"), F.lag("athletes").over(w))).alias("athletes_growth_pct"))
+        percent_change(F.col("athletes"), F.lag("athletes").over(w)).alias("athletes_growth_pct"))
 
 
 def athlete_repeat_medal_rate(fact: DataFrame) -> DataFrame:

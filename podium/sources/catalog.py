@@ -31,11 +31,14 @@ def shared_root(spark: SparkSession) -> str:
 class Workspace:
     """A catalog namespace plus this run's own folder for table files."""
 
-    def __init__(self, spark: SparkSession, namespace: str = "podium", root: str | None = None):
+    def __init__(self, spark: SparkSession, namespace: str = "podium", root: str | None = None,
+                 run: str | None = None):
+        """run names the folder of the run; a later session that gives the same
+        name finds its streams' checkpoints. By default each run gets its own."""
         self.spark = spark
         self.namespace = namespace
         base = (root or shared_root(spark)).rstrip("/")
-        self.folder = f"{base}/{namespace}-tables/run-{uuid.uuid4().hex}"
+        self.folder = f"{base}/{namespace}-tables/run-{run or uuid.uuid4().hex}"
         self._versions: dict[str, int] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{base}/{namespace}.db'")
 
@@ -46,7 +49,7 @@ class Workspace:
         """A folder for a new version of table ``name``, never used before."""
         version = self._versions.get(name, 0) + 1
         self._versions[name] = version
-        return f"{self.folder}/{name}/v{version}"
+        return f"{self.folder}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
 
     def drop(self, name: str) -> None:
         """Drop the catalog entry of ``name`` if present (a reload step)."""
@@ -72,7 +75,8 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self.register(name, path, partitioned=bool(partition_by))
+        return self.register(name, path, schema=None if partition_by else df.schema,
+                             partitioned=bool(partition_by))
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to table ``name``, matching columns by position."""
@@ -80,6 +84,9 @@ class Workspace:
         self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
         return self.table(name)
 
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.namespace}.{name}")
 

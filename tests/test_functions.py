@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from podium.functions.columns import event_type, lenient_int, round2, safe_corr
+from podium.functions.columns import event_type, lenient_int, percent_change, round2, safe_corr
 from podium.operators.effects import proportion_test
 from podium.plans import hosting, leaderboards, participation
 from podium.plans.fact import FACT_SCHEMA, audit_id_name_gap, build_fact
@@ -29,6 +29,11 @@ def test_event_type_first_rule_wins(spark):
     assert [r[0] for r in df.select(event_type("e")).collect()] == ["Women", "Mixed", "Men", "Women", None, None]
 
 
+def test_percent_change_rounds_exact_halves_up(spark):
+    df = spark.createDataFrame([(8.01, 8.0), (204.69, 200.0), (7.5, 0.0), (1.0, None)], "v double, b double")
+    assert [r[0] for r in df.select(percent_change("v", "b")).collect()] == [0.13, 2.35, None, None]
+
+
 def test_round_half_up(spark):
     df = spark.createDataFrame([(201, 200), (1, 3), (-201, 200)], "a long, b long")
     assert [r[0] for r in df.select(round2(F.col("a") / F.col("b"))).collect()] == [1.01, 0.33, -1.01]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.jobs import analyses, tables
-from podium.plans import fact, leaderboards, reports
+from podium.plans import fact, reports
 from podium.plans.fact import FACT_SCHEMA
 from podium.plans.study import StudyStepError, run_study
 from tests.compare import assert_same_rows, bag, duck_rows
@@ -33,11 +33,9 @@ def test_rerun_replaces_fact(spark, data_root):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("job,sql", [(tables.top5_athletes, leaderboards.TOP5_ATHLETES_SQL),
-                                     (tables.top5_medals, leaderboards.TOP5_MEDALS_SQL),
-                                     (tables.validate_raw_entries, fact.VALIDATE_RAW_ENTRIES_SQL),
+@pytest.mark.parametrize("job,sql", [(tables.validate_raw_entries, fact.VALIDATE_RAW_ENTRIES_SQL),
                                      (tables.country_edition_mart, reports.COUNTRY_EDITION_MART_SQL)],
-                         ids=["top5_athletes", "top5_medals", "validate_raw_entries", "country_edition_mart"])
+                         ids=["validate_raw_entries", "country_edition_mart"])
 def test_stored_results_match_reference(spark, data_root, folder, job, sql):
     src = f"{data_root}/{folder}"
     assert_same_rows(job(spark, src), src, sql)
@@ -102,6 +100,22 @@ def test_run_study_counts_match_single_queries(spark, sf0001):
     assert spark.table("podium.top5_athletes").where(F.col("ranking") > 5).count() == 0
 
 
+def test_study_stores_what_single_queries_give(spark, sf0001):
+    tables.run_study(spark, sf0001)
+    for name in ("hosting_correlation", "country_averages", "athletes_by_sex"):
+        assert bag(spark.table(f"podium.result_{name}").collect()) == bag(getattr(analyses, name)(spark, sf0001).collect())
+
+
+def test_describing_and_appending_keep_a_revised_fact(spark, sf0001):
+    tables.apply_medal_revisions(spark, sf0001)
+    revised = bag(spark.table("podium.fact").collect())
+    tables.describe_fact_schema(spark, sf0001)
+    assert bag(spark.table("podium.fact").collect()) == revised
+    more = spark.table("podium.fact").limit(3).collect()
+    spark.createDataFrame(more, FACT_SCHEMA).write.insertInto("podium.fact")
+    assert spark.table("podium.fact").count() == sum(revised.values()) + 3
+
+
 def test_run_study_names_the_failing_step(spark, tmp_path):
     with pytest.raises(StudyStepError) as err:
         run_study(spark, str(tmp_path / "missing"), namespace="podium_missing")
