@@ -67,6 +67,15 @@ def _phrase_pattern(phrase: str) -> str:
     return f"(?i)(?<!{_LETTER}){f'{_GAP}+'.join(phrase.split())}(?!{_LETTER})"
 
 
+def _around(text: Column, phrase: str) -> Column:
+    """The pieces of a text between the places of a phrase.
+
+    The pattern runs only where the phrase's longest word stands at all.
+    """
+    likely = F.contains(F.lower(text), F.lit(max(phrase.split(), key=len)))
+    return F.when(likely, F.split(text, _phrase_pattern(phrase))).otherwise(F.array(text))
+
+
 def _line_words(line: Column) -> Column:
     return F.split(F.lower(line), f"{_GAP}+")
 
@@ -81,7 +90,7 @@ def find_phrases(documents: DataFrame, phrases: Mapping[str, str] = PHRASES) ->
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _count_words(text).alias("n_words"),
-                             *[F.split(text, _phrase_pattern(p)).alias(f"around_{i}") for i, p in enumerate(phrases)])
+                             *[_around(text, p).alias(f"around_{i}") for i, p in enumerate(phrases)])
     places, first, last, labels = F.lit(0).cast("long"), [], [], []
     for i, (phrase, label) in enumerate(phrases.items()):
         around = F.col(f"around_{i}")
