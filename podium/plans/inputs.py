@@ -17,7 +17,7 @@ class StudyInputs:
 
     ``fact`` and ``hosts`` are lazy DataFrames: nothing is read until an
     analysis runs, and Spark prunes each scan to the columns that analysis
-    uses. The size checks behind the dimension broadcasts run once per object.
+    uses.
     """
 
     def __init__(self, spark: SparkSession, events: DataFrame | None = None, noc_regions: DataFrame | None = None,

@@ -58,7 +58,7 @@ def medal_features(fact: DataFrame, hosts: DataFrame, score_from_year: int = SCO
     read twice, once for that aggregate and once for the rows themselves,
     and the aggregate holds one row per group, not per entry. The lookups
     built from it (one row per edition and event, country, event or sport)
-    are broadcast after their size check, so the wide rows are never
+    are small next to the rows, so the wide rows are never
     shuffled to attach them.
     """
     rows = (flag_home(fact, hosts)
