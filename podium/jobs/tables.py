@@ -109,7 +109,7 @@ def apply_medal_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, NAMESPACE)
     i = StudyInputs.from_folder(spark, source_dir)
     stored = storage.store_fact(ws, i.events, i.noc_regions)
-    decisions = revisions.current_medal_decisions(i.medal_revisions)
+    decisions = ws.save(revisions.current_medal_decisions(i.medal_revisions), "current_medal_decisions")
     ws.save(revisions.unmatched_decisions(stored, decisions), "unmatched_decisions")
     revised = ws.save(revisions.apply_medal_revisions(stored, decisions), "revised_entries")
     ws.save(storage.conform_to_fact(revised), "fact")  # without revision_id, so that later appends fit

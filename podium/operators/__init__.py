@@ -2,10 +2,10 @@
 
 from podium.operators.effects import arm_mean, proportion_test
 from podium.operators.ranking import count_placings, count_placings_by, placings, top_k_per_group
-from podium.operators.rollup import distinct_per_period_total, two_level_rollup
+from podium.operators.rollup import distinct_counts, distinct_per_period_total, two_level_rollup
 
 __all__ = [
     "arm_mean", "proportion_test",
     "count_placings", "count_placings_by", "placings", "top_k_per_group",
-    "distinct_per_period_total", "two_level_rollup",
+    "distinct_counts", "distinct_per_period_total", "two_level_rollup",
 ]

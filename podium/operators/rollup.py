@@ -21,6 +21,24 @@ def two_level_rollup(df: DataFrame, keys: Sequence[str], period: str,
     return per_period.groupBy(*keys).agg(*[c.alias(n) for n, c in outer.items()])
 
 
+def distinct_counts(df: DataFrame, key: str, ident: str, few: Mapping[str, str],
+                    measures: Mapping[str, tuple[Column, Column]], name: str) -> DataFrame:
+    """Per ``key``: distinct ``ident`` values as ``name``, distinct values of
+    some columns with few values, and other measures.
+
+    ``few`` maps an output name to such a column. ``measures`` maps an output
+    name to an aggregate over rows and one that combines its parts, which
+    stand under the same name. Several distinct counts in one aggregate would
+    copy every row once for each; here all but ``ident`` are counted over one
+    row per combination of the few values, and only ``ident`` is shuffled.
+    """
+    parts = df.groupBy(key, *few.values()).agg(*[part.alias(n) for n, (part, _) in measures.items()])
+    counted = parts.groupBy(key).agg(*[total.alias(n) for n, (_, total) in measures.items()],
+                                     *[F.count_distinct(c).alias(n) for n, c in few.items()])
+    many = df.groupBy(F.col(key).alias("ident_key")).agg(F.count_distinct(ident).alias(name))
+    return counted.join(many, F.col(key).eqNullSafe(F.col("ident_key"))).drop("ident_key")
+
+
 def distinct_per_period_total(df: DataFrame, keys: Sequence[str], period: str,
                               ident: str, name: str) -> DataFrame:
     """Sum over periods of the distinct non-NULL ``ident`` per key and period.

@@ -50,7 +50,8 @@ def _smoothed_rate(counts: DataFrame, key: str, prior: Column) -> DataFrame:
 
 
 def medal_features(fact: DataFrame, hosts: DataFrame, score_from_year: int = SCORE_FROM_YEAR) -> DataFrame:
-    """Fact rows with a label, a train/score split and the model features.
+    """One row per fact row: id, games and event, the label, the train/score
+    split and the model features.
 
     Field sizes, the three group rates and the overall rate all come from one
     aggregate of the rows per (edition, event, sport, country, split), which
@@ -78,21 +79,18 @@ def medal_features(fact: DataFrame, hosts: DataFrame, score_from_year: int = SCO
     prior_value = F.lit(prior.first()["prior"] or 0.0)
     for key in ("region", "event", "sport"):
         rows = rows.join(_smoothed_rate(counts, key, prior_value), key, "left")
-    out = rows.select(
-        "*",
+    return rows.select(
+        "id", "games", "event", "label", "train",
         F.log(F.col("field").cast("double")).alias("log_field"),
         (F.lit(1.0) / F.col("field")).alias("inv_field"),
         F.coalesce(F.lower("event").endswith("team") | F.lower("event").contains(", team"), F.lit(False))
         .cast("double").alias("is_team"),
-        F.col("is_home").cast("double").alias("is_home_f"),
+        F.col("is_home").cast("double").alias("is_home"),
         _logit(F.coalesce("region_rate", prior_value)).alias("country_logit"),
         _logit(F.coalesce("event_rate", prior_value)).alias("event_logit"),
         _logit(F.coalesce("sport_rate", prior_value)).alias("sport_logit"),
-        (F.col("sex") == "F").cast("double").alias("is_female_raw"),
-        (F.col("season") == "Winter").cast("double").alias("is_winter_raw"))
-    return (out.drop("is_home").withColumnRenamed("is_home_f", "is_home")
-            .withColumn("is_female", F.coalesce("is_female_raw", F.lit(0.0)))
-            .withColumn("is_winter", F.coalesce("is_winter_raw", F.lit(0.0))))
+        F.coalesce((F.col("sex") == "F").cast("double"), F.lit(0.0)).alias("is_female"),
+        F.coalesce((F.col("season") == "Winter").cast("double"), F.lit(0.0)).alias("is_winter"))
 
 
 def fit_medal_model(features: DataFrame) -> LogisticRegressionModel:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal, medal_points, ratio, round2
 from podium.operators.ranking import top_k_per_group
+from podium.operators.rollup import distinct_counts
 from podium.plans.fact import with_fact
 
 
@@ -42,16 +43,14 @@ def edition_summary(fact: DataFrame, hosts: DataFrame) -> DataFrame:
     host_names = (hosts.where(F.col("host_country").isNotNull())
                   .groupBy("game")
                   .agg(F.array_join(F.array_sort(F.collect_set("host_country")), ", ").alias("hosts")))
-    per_edition = (flag_home(fact, hosts)
-                   .groupBy("games")
-                   .agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"),
-                        F.min("season").alias("min_season"), F.max("season").alias("max_season"),
-                        F.count(F.lit(1)).alias("entries"),
-                        F.count_distinct("id").alias("athletes"),
-                        F.count_distinct("region").alias("countries"),
-                        F.count_distinct("event").alias("events"),
-                        F.count_if(is_medal()).alias("medal_rows"),
-                        F.count_if(is_medal() & F.col("is_home")).alias("host_medal_rows")))
+    per_edition = distinct_counts(
+        flag_home(fact, hosts), "games", "id", {"countries": "region", "events": "event"},
+        {"min_year": (F.min("year"), F.min("min_year")), "max_year": (F.max("year"), F.max("max_year")),
+         "min_season": (F.min("season"), F.min("min_season")), "max_season": (F.max("season"), F.max("max_season")),
+         "entries": (F.count(F.lit(1)), F.sum("entries")),
+         "medal_rows": (F.count_if(is_medal()), F.sum("medal_rows")),
+         "host_medal_rows": (F.count_if(is_medal() & F.col("is_home")), F.sum("host_medal_rows"))},
+        name="athletes")
     return (per_edition.join(host_names, F.col("games") == F.col("game"), "left")
             .select("games",
                     F.when(F.col("min_year") == F.col("max_year"), F.col("min_year")).alias("year"),

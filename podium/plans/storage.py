@@ -97,25 +97,25 @@ def rows_per_folder(exported: DataFrame) -> DataFrame:
     return exported.groupBy("season", "games").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def latest_editions(events: DataFrame, n: int = 2) -> DataFrame:
-    """The ``n`` latest editions by year (ties by label), as one column ``games``."""
-    return (events.select("games", lenient_int("year").alias("y")).distinct()
-            .orderBy(F.desc_nulls_last("y"), F.desc("games")).limit(n).select("games"))
+def latest_editions(events: DataFrame, n: int = 2) -> list[str]:
+    """Labels of the ``n`` latest editions by year (ties by label)."""
+    rows = (events.where(F.col("games").isNotNull()).select("games", lenient_int("year").alias("y")).distinct()
+            .orderBy(F.desc_nulls_last("y"), F.desc("games")).limit(n).collect())
+    return [r.games for r in rows]
 
 
 def append_edition_results(ws: Workspace, events: DataFrame, noc_regions: DataFrame,
-                           editions: DataFrame, overrides: Mapping[str, str] = DEFAULT_OVERRIDES,
+                           editions: Sequence[str], overrides: Mapping[str, str] = DEFAULT_OVERRIDES,
                            name: str = "fact") -> DataFrame:
     """Store the fact without ``editions``, then append their converted rows.
 
-    ``editions`` is a one-column DataFrame ``games`` (joined as a semi- and
-    an anti-join, broadcast after its size is checked). The append matches columns by
-    position in the 16-column order and never replaces the table.
+    ``editions`` are a few labels, so that both filters reach the scan. Rows
+    without a label count as earlier. The append matches columns by position
+    in the 16-column order and never replaces the table.
     """
-    chosen = editions.select(F.col("games").alias("chosen_games")).distinct()
-    cond = F.col("games") == F.col("chosen_games")
-    earlier = events.join(chosen, cond, "left_anti")
-    later = events.join(chosen, cond, "left_semi")
+    chosen = F.col("games").isin(list(editions))
+    earlier = events.where(F.col("games").isNull() | ~chosen)
+    later = events.where(chosen)
     store_fact(ws, earlier, noc_regions, overrides, name)
     return ws.append(conform_to_fact(build_fact(later, noc_regions, overrides)), name)
 

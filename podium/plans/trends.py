@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal, percent_change, ratio
+from podium.operators.rollup import distinct_counts
 from podium.plans.fact import with_fact
 
 # Measures of an edition compared with the previous edition of its season.
@@ -28,12 +29,11 @@ def edition_growth(fact: DataFrame) -> DataFrame:
     season is unknown sorts last or forms its own group. The first edition of
     a season has no previous edition and NULL changes.
     """
-    per_edition = (fact.groupBy("games")
-                   .agg(F.min("season").alias("season"), F.min("year").alias("year"),
-                        F.count(F.lit(1)).alias("entries"),
-                        F.count_distinct("id").alias("athletes"),
-                        F.count_distinct("region").alias("countries"),
-                        F.count_distinct("event").alias("events")))
+    per_edition = distinct_counts(
+        fact, "games", "id", {"countries": "region", "events": "event"},
+        {"season": (F.min("season"), F.min("season")), "year": (F.min("year"), F.min("year")),
+         "entries": (F.count(F.lit(1)), F.sum("entries"))},
+        name="athletes")
     w = Window.partitionBy("season").orderBy(F.asc_nulls_last("year"), F.asc("games"))
     changes = [(F.col(m) - F.lag(m).over(w)).alias(f"{m}_change") for m in EDITION_MEASURES]
     return per_edition.select(

@@ -56,13 +56,22 @@ class Workspace:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     def register(self, name: str, path: str, fmt: str = "parquet", schema=None,
-                 partitioned: bool = False, **options: str) -> DataFrame:
-        """Register files at ``path`` as table ``name``, replacing an earlier entry."""
+                 partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        """Register files at ``path`` as table ``name``, replacing an earlier entry.
+
+        A partitioned table needs its schema, so that no type is guessed from
+        folder names.
+        """
         self.drop(name)
-        self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=fmt,
-                                       schema=schema, **options)
-        if partitioned:
+        if partition_by:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            keys = ", ".join(f"`{c}`" for c in partition_by)
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING {fmt} "
+                           f"PARTITIONED BY ({keys}) LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        else:
+            self.spark.catalog.createTable(f"{self.namespace}.{name}", path=path, source=fmt,
+                                           schema=schema, **options)
         return self.table(name)
 
     def save(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,8 +84,7 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self.register(name, path, schema=None if partition_by else df.schema,
-                             partitioned=bool(partition_by))
+        return self.register(name, path, schema=df.schema, partition_by=partition_by)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to table ``name``, matching columns by position."""
