@@ -96,7 +96,8 @@ def near_links(prints: DataFrame) -> DataFrame:
 def _group_links(choice: int, members: np.ndarray) -> np.ndarray:
     i, j = _FREE_BYTES[choice]
     if len(members) == 2:
-        return members[None] if int(members[0] ^ members[1]).bit_count() <= MAX_BITS else np.zeros((0, 2), np.int64)
+        differing = np.bitwise_count((members[0] ^ members[1]).view(np.uint64))  # of a signed number it skips the sign
+        return members[None] if differing <= MAX_BITS else np.zeros((0, 2), np.int64)
     free = members >> 8 * i & 0xFF | (members >> 8 * j & 0xFF) << 8
     label = np.full(1 << 16, 1 << 16, np.int64)
     label[free] = free

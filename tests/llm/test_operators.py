@@ -106,6 +106,13 @@ def test_large_group_of_near_fingerprints_links_without_pairs():
     assert len(simhash._group_links(0, members)) == len(members) - 1
 
 
+def test_pairs_link_by_all_64_bits():
+    for bits, linked in [*(((63, b), 1) for b in range(63)), (range(56, 64), 0)]:
+        choice = next(k for k, free in enumerate(simhash._FREE_BYTES) if {b // 8 for b in bits} <= set(free))
+        pair = np.array([0, sum(1 << b for b in bits)], np.uint64).view(np.int64)
+        assert len(simhash._group_links(choice, pair)) == linked
+
+
 def test_repeated_passages(documents, texts, nothing):
     first = {}
     for i, text in texts:
