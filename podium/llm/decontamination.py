@@ -8,11 +8,15 @@ block-max WAND, upper bounds spare most of the scoring: a passage goes on only
 if the largest impacts of its words could reach the threshold, first over the
 whole index, then in each block of items. Retrieved items are then verified:
 the document must hold the five-word shingles of both question and answer.
+Words are compared without the punctuation and symbols at their edges, since
+quotes, brackets or commas often touch a copied answer.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +38,43 @@ K1, B = 1.2, 0.75
 ITEMS_PER_PASS = 20_000
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter, mark or digit; the last entry stands for all beyond."""
+    return np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x20000)] + [True])
+
+
+def _in_letters(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to a letter, mark or digit."""
+    inside = _letters()[:256][data] & (data < 0x80)
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    code = data[lead] & (0x7F >> size)
+    places = [np.minimum(lead + k, len(data) - 1) for k in range(4)]
+    for k in (1, 2, 3):
+        code = np.where(k < size, code << 6 | data[places[k]] & 0x3F, code)
+    letter = _letters()[np.minimum(code, 0x20000)]
+    for k in range(4):
+        inside[places[k][letter & (k < size)]] = True
+    return inside
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of every word, without punctuation and symbols at its edges.
+
+    A-Z count as a-z. Words of nothing but punctuation and symbols stay whole.
+    """
+    data = lower_ascii(data)
+    words, letters = find_words(data, offsets), np.flatnonzero(_in_letters(data))
+    first, last = np.searchsorted(letters, words.start), np.searchsorted(letters, words.end)
+    start, end, some = words.start.copy(), words.end.copy(), first < last
+    start[some], end[some] = letters[first[some]], letters[last[some] - 1] + 1
+    return SpanHasher(data).spans(start, end), words.text
+
+
 def _hashed_words(text: str) -> np.ndarray:
-    data = lower_ascii(np.frombuffer(text.encode(), np.uint8))
-    words = find_words(data, np.array([0, len(data)]))
-    return SpanHasher(data).spans(words.start, words.end)
+    data = np.frombuffer(text.encode(), np.uint8)
+    return hashed_words(data, np.array([0, len(data)]))[0]
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -102,14 +139,12 @@ class ItemIndex:
         """Leaks in the texts of a slice: text, item number, score, overlap of question and answer."""
         if not self.ids:
             return []
-        data = lower_ascii(part.data)
-        words = find_words(data, part.offsets)
-        hashes = SpanHasher(data).spans(words.start, words.end)
-        first_word = np.searchsorted(words.text, np.arange(len(part.offsets)))
+        hashes, text_of = hashed_words(part.data, part.offsets)
+        first_word = np.searchsorted(text_of, np.arange(len(part.offsets)))
         # a passage is two neighbouring strips of 32 words of one text
         strips = np.maximum(1, -(-np.diff(first_word) // PIECE_WORDS))
         first_strip = np.concatenate([[0], np.cumsum(strips)])
-        strip = first_strip[words.text] + (np.arange(len(hashes)) - first_word[words.text]) // PIECE_WORDS
+        strip = first_strip[text_of] + (np.arange(len(hashes)) - first_word[text_of]) // PIECE_WORDS
         at = self.lookup.find(hashes)
         known = at >= 0
         pairs = np.unique(strip[known] * len(self.terms) + at[known])

@@ -202,6 +202,17 @@ def test_leaked_items_are_found(spark, documents, nothing):
     assert decontamination.find_leaks(documents, benchmark.where("false")).count() == 0
 
 
+def test_leaks_with_touching_punctuation_are_found(spark):
+    question = "Which river runs under the old stone bridge of Lund in early spring?\n"
+    benchmark = spark.createDataFrame([(1, question + "the Höje"), (2, question + "It is the small Höje.")],
+                                      "item_id long, text string")
+    # made-up copies, with characters that touch the answer
+    copies = [question + "the Höje.&&&", f"({question}“the Höje”, he said)", question + "It is the small Höje.***"]
+    leaked = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(leaked, benchmark).collect()}
+    assert found >= {(0, 1), (1, 1), (2, 2)}
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x", "https://example.net/en/1?q#f", "ftp://www.example.com/de/", "http://x.org/fr/a", "http://fake.netx/",
             "no url", None, "http://other.com/b.net/", "http://net"]
