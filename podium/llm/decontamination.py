@@ -9,7 +9,8 @@ if the largest impacts of its words could reach the threshold, first over the
 whole index, then in each block of items. Retrieved items are then verified:
 the document must hold the five-word shingles of both question and answer.
 Words are compared without the punctuation and symbols at their edges, since
-quotes, brackets or commas often touch a copied answer.
+quotes, brackets or commas often touch a copied answer. Items of fewer than
+eight words are looked up whole: all their words must follow each other.
 """
 
 from __future__ import annotations
@@ -100,10 +101,16 @@ class ItemIndex:
     """Inverted index of test items, cut into pieces of at most 32 words."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.parts, self.lengths, pieces, owner = [], [], [], [], []
+        self.ids, self.parts, self.lengths, pieces, owner, short = [], [], [], [], [], {}
         for item_id, text in items:
             words = _hashed_words(text)
             if len(words) < MIN_ITEM_WORDS:
+                if len(words):
+                    whole = shingles(words, len(words))[0]
+                    short.setdefault(len(words), {}).setdefault(whole, []).append(len(self.ids))
+                    self.ids.append(item_id)
+                    self.parts.append([])
+                    self.lengths.append(len(words))
                 continue
             parts = map(_hashed_words, question_and_answer(text))
             sizes = ((min(SHINGLE_WORDS, len(p)), p) for p in parts)  # a part of fewer words is one shingle
@@ -113,6 +120,9 @@ class ItemIndex:
             owner += [len(self.ids)] * count
             self.ids.append(item_id)
             self.lengths.append(len(words))
+        #: By number of words: a lookup of short items' hashes, and the items that have each.
+        self.short = {size: (HashLookup(np.array(sorted(whole), np.uint64)), [whole[key] for key in sorted(whole)])
+                      for size, whole in short.items()}
         self.owner = np.array(owner, np.int64)
         piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         self.terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *pieces]), return_inverse=True)
@@ -140,6 +150,7 @@ class ItemIndex:
         if not self.ids:
             return []
         hashes, text_of = hashed_words(part.data, part.offsets)
+        found = self._find_short(hashes, text_of)
         first_word = np.searchsorted(text_of, np.arange(len(part.offsets)))
         # a passage is two neighbouring strips of 32 words of one text
         strips = np.maximum(1, -(-np.diff(first_word) // PIECE_WORDS))
@@ -162,7 +173,7 @@ class ItemIndex:
             return strip[needed[strip]], term[needed[strip]]
 
         strip, term = narrowed(strip, term, passages(np.bincount(strip, self.highest[term], first_strip[-1])))
-        found, rows = {}, np.full(len(self.terms), -1)
+        rows = np.full(len(self.terms), -1)
         for first, terms, impacts, highest in self.blocks:
             rows[terms] = np.arange(len(terms))
             row = rows[term]
@@ -190,6 +201,17 @@ class ItemIndex:
                     found[text, item] = max(found.get((text, item), (0, 0, 0)), (float(score), *overlaps))
         return [(*key, *values) for key, values in sorted(found.items())]
 
+    def _find_short(self, hashes: np.ndarray, text_of: np.ndarray) -> dict[tuple[int, int], tuple[float, float, float]]:
+        """Items of few words whose words all follow each other in a text."""
+        found = {}
+        for size, (lookup, items) in self.short.items():
+            at = lookup.find(shingles(hashes, size))
+            at[text_of[:len(at)] != text_of[size - 1:]] = -1  # a run ends with its text
+            run = np.flatnonzero(at >= 0)
+            for pair in np.unique(text_of[run] * len(items) + at[run]).tolist():
+                found |= {(pair // len(items), item): (1.0, 1.0, 1.0) for item in items[pair % len(items)]}
+        return found
+
     @staticmethod
     def _overlap(words: np.ndarray, wanted: tuple[np.ndarray, int]) -> float:
         size, keys = wanted
@@ -199,8 +221,7 @@ class ItemIndex:
 def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes that together hold all items, each of a bounded number of them.
 
-    Null texts and items of fewer than 8 words, which ordinary text may hold by
-    chance, are left out.
+    Null texts and texts without words are left out.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))

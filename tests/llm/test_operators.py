@@ -213,6 +213,14 @@ def test_leaks_with_touching_punctuation_are_found(spark):
     assert found >= {(0, 1), (1, 1), (2, 2)}
 
 
+def test_short_items_are_found_whole(spark):
+    items = [(1, "Who built Lund?"), (2, "who built lund"), (3, "Lund"), (4, "What is 2 + 2? 4"), (5, " "), (6, None)]
+    texts = ["He asked: who built Lund?", "Who built old Lund", "what is 2 + 2? 4!", "who built", "Lund", None, ""]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert bag(r[:2] for r in found.collect()) == bag([(0, 1), (0, 2), (0, 3), (1, 3), (2, 4), (4, 3)])
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x", "https://example.net/en/1?q#f", "ftp://www.example.com/de/", "http://x.org/fr/a", "http://fake.netx/",
             "no url", None, "http://other.com/b.net/", "http://net"]
