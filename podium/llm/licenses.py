@@ -1,13 +1,16 @@
 """License scans: exact phrases, and notices found by a set-similarity join.
 
-Phrases such as ``mit license`` are searched word by word. Notices are longer
-and get reworded, so each line of a text is compared with the template notices
-as sets of words: a line meets a template when it holds at least 80% of the
-template's words. The join finds every such line. Words are ordered by how many
-documents have them, rarest first; a line that meets a template must share one
-of the template's first few words in that order (prefix filter), have enough
-words (length filter), and have enough words left behind the shared one
-(positional filter). Everything runs as DataFrame expressions.
+Phrases such as ``mit license`` are searched word by word. Notices are longer,
+get reworded and are wrapped over several lines, so texts are compared with the
+template notices as sets of words: a text meets a template when one of its
+windows, runs of as many words as the template has or of twice as many, holds
+at least 80% of the template's words. The join first finds the texts that hold
+so many of them anywhere. Words are ordered by how many documents have them,
+rarest first; a text that meets a template must share one of the template's
+first few words in that order (prefix filter), have enough words (length
+filter), and have enough words left behind the shared one (positional filter).
+Only the texts that remain are searched by windows. Everything runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -76,8 +79,8 @@ def _around(text: Column, phrase: str) -> Column:
     return F.when(likely, F.split(text, _phrase_pattern(phrase))).otherwise(F.array(text))
 
 
-def _line_words(line: Column) -> Column:
-    return F.split(F.lower(line), f"{_GAP}+")
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), f"{_GAP}+")
 
 
 def find_phrases(documents: DataFrame, phrases: Mapping[str, str] = PHRASES) -> DataFrame:
@@ -111,7 +114,7 @@ def word_order(documents: DataFrame, notices: Sequence[Notice]) -> list[str]:
     What reaches the driver is bounded by the notices' own words.
     """
     vocabulary = sorted({w for n in notices for w in _split(n.text)})
-    counted = (documents.select(F.explode(F.array_intersect(F.lit(vocabulary), _line_words(F.col("text")))).alias("word"))
+    counted = (documents.select(F.explode(F.array_intersect(F.lit(vocabulary), _words(F.col("text")))).alias("word"))
                .groupBy("word").count())
     counts = {r["word"]: r["count"] for r in counted.collect()}
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
@@ -122,42 +125,57 @@ def _split(text: str) -> list[str]:
 
 
 def match_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, threshold: float = 0.8) -> DataFrame:
-    """Every line that holds at least threshold of a notice's words.
+    """Every notice of which a window of a text holds at least threshold of the words.
 
-    Returns doc_id, text_key, line (from 0), label and containment. A line that
-    meets several notices is given to the one it shares most words with.
+    Returns doc_id, text_key, label and containment (the best window's). A
+    window that meets several labels is given to the one it shares most words
+    with.
     """
     spark = documents.sparkSession
     order = word_order(documents, notices)
     rank = {w: i for i, w in enumerate(order)}
+    words = [sorted(set(_split(n.text)), key=rank.get) for n in notices]
+    needed = [ceil(threshold * len(w) - 1e-9) for w in words]
     templates, prefixes = [], []
     for i, notice in enumerate(notices):
-        words = sorted(set(_split(notice.text)), key=rank.get)
-        needed = ceil(threshold * len(words) - 1e-9)
-        templates.append((i, notice.label, words, needed))
-        prefixes += [(i, w, len(words) - p, needed) for p, w in enumerate(words[:len(words) - needed + 1])]
-    templates = spark.createDataFrame(templates, "notice int, label string, words array<string>, needed int")
-    rare = sorted({p[1] for p in prefixes})
+        rivals = [w for other, w in zip(notices, words) if other.label != notice.label]
+        first = words[i][:len(words[i]) - needed[i] + 1]
+        templates.append((i, notice.label, len(_split(notice.text)), words[i], first, rivals))
+        prefixes += [(i, w, len(words[i]) - p, needed[i]) for p, w in enumerate(first)]
+    templates = spark.createDataFrame(templates, "notice int, label string, length int, words array<string>, "
+                                                 "first array<string>, rivals array<array<string>>")
+    rare = F.lit(sorted({p[1] for p in prefixes}))
     prefixes = spark.createDataFrame(prefixes, "notice int, word string, words_from int, needed int")
 
-    lines = (documents.where(F.col("text").isNotNull())
-             .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "t"))
-             .select("doc_id", "text_key", "line", F.array_intersect(F.lit(order), _line_words(F.col("t"))).alias("has"))
-             .where((F.size("has") >= min(t for t in _needed(notices, threshold))) & F.arrays_overlap("has", F.lit(rare))))
-    shared = lines.select("*", F.posexplode("has").alias("at", "word")).join(F.broadcast(prefixes), "word")
-    candidates = (shared.where((F.size("has") >= F.col("needed"))
-                               & (F.least(F.size("has") - F.col("at"), "words_from") >= F.col("needed")))
-                  .select("doc_id", "text_key", "line", "has", "notice").distinct())
-    common = F.size(F.array_intersect("words", "has"))
-    return (candidates.join(F.broadcast(templates), "notice").where(common >= F.col("needed"))
-            .select("doc_id", "text_key", "line", F.struct(common.alias("common"), (common / F.size("words")).alias(
-                "containment"), "label").alias("match"))
-            .groupBy("doc_id", "text_key", "line").agg(F.max("match").alias("match"))
-            .select("doc_id", "text_key", "line", "match.label", "match.containment"))
-
-
-def _needed(notices: Sequence[Notice], threshold: float) -> list[int]:
-    return [ceil(threshold * len(set(_split(n.text))) - 1e-9) for n in notices]
+    texts = (documents.where(F.col("text").isNotNull())
+             .select("doc_id", "text", F.array_intersect(F.lit(order), _words(F.col("text"))).alias("has"))
+             .where((F.size("has") >= min(needed)) & F.arrays_overlap("has", rare)))
+    shared = (texts.select("*", F.explode(F.array_intersect("has", rare)).alias("word")).join(F.broadcast(prefixes), "word")
+              .where((F.size("has") >= F.col("needed"))
+                     & (F.least(F.size("has") - F.array_position("has", F.col("word")) + 1, "words_from") >= F.col("needed"))))
+    candidates = (shared.join(F.broadcast(templates), "notice")
+                  .where(F.get(F.array_intersect("has", "first"), F.lit(0)) == F.col("word"))  # once for each notice
+                  .where(F.size(F.array_intersect("words", "has")) >= F.col("needed"))
+                  .select("doc_id", F.xxhash64("text").alias("text_key"), "label",
+                          # a variable of an array function, so that the text is split once and not for each window
+                          F.get(F.transform(F.array(_words(F.col("text"))), _best_window), F.lit(0)).alias("common"),
+                          F.size("words").alias("size")))
+    return (candidates.where("common is not null")
+            .select("doc_id", "text_key", "label", (F.col("common") / F.col("size")).alias("containment")))
+
+
+def _best_window(text_words: Column) -> Column:
+    """Most words that a window shares with the row's notice; null where none has enough of them."""
+    def shared(start: Column, times: int) -> Column:
+        window = F.slice(text_words, start, F.col("length") * times)
+        weight = lambda words: F.struct(F.size(F.array_intersect(words, window)).alias("common"), -F.size(words))
+        common = F.size(F.array_intersect("words", window))
+        closer = F.exists("rivals", lambda rival: weight(rival) > weight(F.col("words")))
+        return F.when(common >= F.col("needed"), F.when(~closer, common))
+
+    places = F.sequence(F.lit(1), F.size(text_words))
+    starts = F.filter(places, lambda i: F.array_contains("words", F.get(text_words, i - 1)))
+    return F.greatest(*[F.array_max(F.transform(starts, lambda i, times=times: shared(i, times))) for times in (1, 2)])
 
 
 def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,

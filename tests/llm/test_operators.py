@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 from hashlib import sha256
 from math import log10
@@ -165,6 +166,13 @@ def test_reworded_notice_is_found(spark):
         (1, "mit"), (2, ""), (3, "")]
 
 
+def test_wrapped_notices_are_found(spark):
+    notices = {n.label: n.text for n in licenses.NOTICES}
+    wrapped = {k: "Intro\n\n# " + "\n# ".join(textwrap.wrap(notices[k], 40)) + "\n\nand more" for k in notices}
+    rows = spark.createDataFrame(list(wrapped.items()), "doc_id string, text string")
+    assert {r.doc_id: r.label for r in licenses.match_notices(rows).collect()} == {k: k for k in notices}
+
+
 def test_language_model(documents, texts, nothing):
     training = documents.where("doc_id < 60")
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
