@@ -127,9 +127,9 @@ def _split(text: str) -> list[str]:
 def match_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """Every notice of which a window of a text holds at least threshold of the words.
 
-    Returns doc_id, text_key, label and containment (the best window's). A
-    window that meets several labels is given to the one it shares most words
-    with.
+    Returns doc_id, text_key, label and containment (the best window's). A text
+    may meet several notices. Only where a variant of a notice, such as cc-by-sa
+    for cc-by, explains the same words is a window given to the closer one.
     """
     spark = documents.sparkSession
     order = word_order(documents, notices)
@@ -138,7 +138,8 @@ def match_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, thr
     needed = [ceil(threshold * len(w) - 1e-9) for w in words]
     templates, prefixes = [], []
     for i, notice in enumerate(notices):
-        rivals = [w for other, w in zip(notices, words) if other.label != notice.label]
+        rivals = [w for other, w in zip(notices, words)
+                  if other.label != notice.label and len(set(w) & set(words[i])) >= needed[i]]
         first = words[i][:len(words[i]) - needed[i] + 1]
         templates.append((i, notice.label, len(_split(notice.text)), words[i], first, rivals))
         prefixes += [(i, w, len(words[i]) - p, needed[i]) for p, w in enumerate(first)]
@@ -148,8 +149,7 @@ def match_notices(documents: DataFrame, notices: Sequence[Notice] = NOTICES, thr
     prefixes = spark.createDataFrame(prefixes, "notice int, word string, words_from int, needed int")
 
     texts = (documents.where(F.col("text").isNotNull())
-             .select("doc_id", "text", F.array_intersect(F.lit(order), _words(F.col("text"))).alias("has"))
-             .where((F.size("has") >= min(needed)) & F.arrays_overlap("has", rare)))
+             .select("doc_id", "text", F.array_intersect(F.lit(order), _words(F.col("text"))).alias("has")))
     shared = (texts.select("*", F.explode(F.array_intersect("has", rare)).alias("word")).join(F.broadcast(prefixes), "word")
               .where((F.size("has") >= F.col("needed"))
                      & (F.least(F.size("has") - F.array_position("has", F.col("word")) + 1, "words_from") >= F.col("needed"))))

@@ -173,6 +173,15 @@ def test_wrapped_notices_are_found(spark):
     assert {r.doc_id: r.label for r in licenses.match_notices(rows).collect()} == {k: k for k in notices}
 
 
+def test_all_notices_of_a_line_are_found(spark):
+    notices = {n.label: n.text for n in licenses.NOTICES}
+    lines = [("mit", "bsd"), ("cc-by", "cc-by-sa"), ("gpl", "lgpl"), ("cc-by-sa",), ("lgpl",)]
+    rows = spark.createDataFrame([(i, ". ".join(notices[k] for k in line)) for i, line in enumerate(lines)],
+                                 "doc_id long, text string")
+    assert bag(r[::2] for r in licenses.match_notices(rows).select("doc_id", "text_key", "label").collect()) == bag(
+        (i, k) for i, line in enumerate(lines) for k in line)
+
+
 def test_language_model(documents, texts, nothing):
     training = documents.where("doc_id < 60")
     tokens = lambda t: [*(t or "").encode().lower().split(), None]
