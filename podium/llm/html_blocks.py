@@ -15,10 +15,13 @@ SIBLINGS = frozenset("li dt dd tr td th option".split())
 
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*+\Z)"
-    r"|<(?P<raw>script|style|title|template|noscript|iframe|svg|textarea|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+    r"|<(?P<raw>script|style|title|template|iframe|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
     r"(?:.*?</(?P=raw)\b[^>]*+>|.*+\Z)"
+    r"|<(?P<hidden>noscript|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'](?=[^\"']*\Z))*+)>"
     r"|<[!?][^>]*+>", re.S | re.I)
+#: Ends of elements that hide their content; without an end only the tag itself is hidden.
+_HIDDEN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>", re.I) for tag in ("noscript", "svg", "select")}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -32,7 +35,7 @@ class Block(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The page's visible texts in order; white space is one blank, references are decoded."""
-    blocks, stack, parts, linked, links, at = [], [], [], 0, 0, 0
+    blocks, stack, parts, linked, links, at, endless = [], [], [], 0, 0, 0, set()
 
     def close_block() -> None:
         nonlocal linked
@@ -52,11 +55,20 @@ def page_blocks(html: str) -> list[Block]:
             if stack[i][0] in barrier:
                 return
 
-    for token in _TOKEN.finditer(html):
+    while token := _TOKEN.search(html, at):
         if token.start() > at:
             parts.append(html[at:token.start()])
             linked += links and token.start() - at
         at = token.end()
+        if token["hidden"]:
+            tag = token["hidden"].lower()
+            if tag in endless or tag == "svg" and html[at - 2] == "/":
+                continue
+            if end := _HIDDEN_ENDS[tag].search(html, at):
+                at = end.end()
+            else:
+                endless.add(tag)
+            continue
         if not token["tag"]:
             continue
         tag = token["tag"].lower()

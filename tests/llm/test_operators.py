@@ -15,6 +15,7 @@ import xxhash
 
 from podium.llm import (decontamination, html_extraction, language_model, licenses, mixing, quality_classifier,
                         quality_rules, simhash, substring_dedup, url_filters)
+from podium.llm.html_blocks import page_blocks
 from podium.llm.repeats import maximal_repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, part string, row string"
@@ -258,6 +259,11 @@ def test_main_text(spark):
     assert found == [(1, "u", text, len(text)), (2, None, "", 0), (3, "v", "", 0)]
 
 
+@pytest.mark.parametrize("start", ['<svg class="i"/>', "<svg>", "<select><option>", "<NOSCRIPT>", "<svg><p>no</p></SVG>"])
+def test_text_after_hidden_elements_stays(start):
+    assert [b.text for b in page_blocks(f"{start}<article>Fish and chips</article>")] == ["Fish and chips"]
+
+
 def test_mix_meets_its_goals(spark, nothing):
     sizes = spark.createDataFrame([("a", 9000), ("b", 900), ("c", 100), ("d", 0)], "source string, tokens long")
     weights = {r.source: r.weight for r in mixing.source_weights(sizes, max_repeats=3).collect()}
