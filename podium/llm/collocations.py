@@ -15,7 +15,7 @@ What is counted in several groups for that reason is added up at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.llm.batches import SpanHasher, TextSlice, find_words, mix, text_slices
+from podium.llm.batches import SpanHasher, TextSlice, find_words, mix, pick, text_slices
 from podium.llm.tables import checkpoint_dir, partitions, read_table
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
 TOP_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
-#: Texts are worked on in slices of so many bytes, and groups hold the suffixes of about twice as many.
-SLICE_BYTES = 8 << 20
+#: Texts are worked on in slices of so many bytes, and groups hold the suffixes of about four times as many.
+SLICE_BYTES = 4 << 20
 GROUP_BYTES = 16 << 20
 
 #: Lower-cases A-Z and turns all that ends a piece (. , ; : ! ? and line ends) into a line feed.
@@ -64,7 +64,7 @@ def find_suffixes(part: TextSlice, languages: np.ndarray, names: list[str]) -> S
     places = find_words(data, part.offsets)
     hashes, first, word = np.unique(SpanHasher(data).spans(places.start, places.end), return_index=True, return_inverse=True)
     piece = np.cumsum(data == 10)[places.start] + places.text * (len(data) + 1) if len(word) else word
-    words = np.zeros((MOST_WORDS, len(word)), np.int64)
+    words = np.zeros((MOST_WORDS, len(word)), np.int32)
     words[0] = word + 1
     for k in range(1, MOST_WORDS):
         words[k, :-k] = np.where(piece[k:] == piece[:-k], word[k:] + 1, 0)
@@ -76,13 +76,17 @@ def find_suffixes(part: TextSlice, languages: np.ndarray, names: list[str]) -> S
     return Suffixes(data, places.start[first], places.end[first], language, words, keys)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Suffixes, list[str]]]:
-    """The suffixes of (lang, text) batches, slice by slice, with the names of languages."""
-    for batch in batches:
-        for part in text_slices(batch.column(1), SLICE_BYTES):
-            found = batch.column(0).slice(part.first, part.last - part.first).dictionary_encode()
-            names = found.dictionary.to_pylist()
-            yield find_suffixes(part, found.indices.to_numpy(), names), names
+def _map_slices(texts: DataFrame, work: Callable[[Suffixes, list[str]], pa.RecordBatch], columns: str) -> DataFrame:
+    """What work makes of the suffixes of each slice and the names of its languages; texts has lang and text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(1), SLICE_BYTES):
+                found = batch.column(0).slice(part.first, part.last - part.first).dictionary_encode()
+                names = found.dictionary.to_pylist()
+                yield work(find_suffixes(part, found.indices.to_numpy(), names), names)
+
+    return texts.mapInArrow(run, columns)
 
 
 def _count_leaders(texts: DataFrame, share: float) -> DataFrame:
@@ -93,27 +97,26 @@ def _count_leaders(texts: DataFrame, share: float) -> DataFrame:
     slices with half of them, so what the others leave out doesn't matter.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes, names in _slices(batches):
-            rows = [pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.zeros(len(names), np.int32)), pa.array(np.zeros(len(names), np.int64)),
-                 pa.array(np.bincount(suffixes.language, minlength=len(names)))], ["lang", "size", "key", "suffixes"])]
-            for size in (1, 2):
-                keys, counts = np.unique(suffixes.keys[size], return_counts=True)
-                common = counts >= share / 2 * len(suffixes.language)
-                n = int(common.sum())
-                rows.append(pa.RecordBatch.from_arrays(
-                    [pa.nulls(n, pa.string()), pa.array(np.full(n, size, np.int32)), pa.array(keys[common].view(np.int64)),
-                     pa.array(counts[common])], ["lang", "size", "key", "suffixes"]))
-            yield from rows
-
-    return (texts.mapInArrow(run, "lang string, size int, key long, suffixes long")
+    def count(found: Suffixes, names: list[str]) -> pa.RecordBatch:
+        langs, sizes = [pa.array(names, pa.string())], [np.zeros(len(names), np.int32)]
+        keys, counts = [np.zeros(len(names), np.int64)], [np.bincount(found.language, minlength=len(names))]
+        for size in (1, 2):
+            key, often = np.unique(found.keys[size], return_counts=True)
+            common = often >= share / 2 * len(found.language)
+            langs.append(pa.nulls(int(common.sum()), pa.string()))
+            sizes.append(np.full(common.sum(), size, np.int32))
+            keys.append(key[common].view(np.int64))
+            counts.append(often[common])
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(langs), *(pa.array(np.concatenate(c)) for c in (sizes, keys, counts))],
+                                          ["lang", "size", "key", "suffixes"])
+
+    return (_map_slices(texts, count, "lang string, size int, key long, suffixes long")
             .groupBy("lang", "size", "key").agg(F.sum("suffixes").alias("suffixes")))
 
 
 def _add_up(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct suffix, and how often it occurs."""
-    words, many = suffixes.words, len(suffixes.start) + 1
+    words, many = suffixes.words.astype(np.int64), len(suffixes.start) + 1
     _, front = np.unique((suffixes.language * many + words[0]) * many + words[1], return_inverse=True)
     _, back = np.unique(words[2] * many + words[3], return_inverse=True)
     _, place, counts = np.unique(front * (int(back.max(initial=0)) + 1) + back, return_index=True, return_counts=True)
@@ -128,31 +131,34 @@ def _route(texts: DataFrame, groups: int, common: dict[int, np.ndarray]) -> Data
     MOST_WORDS rows of 32-bit integers; counts has one such integer for each.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, names in _slices(batches):
-            place, counts = _add_up(found)
-            keys = {size: key[place] for size, key in found.keys.items()}
-            by = np.where(~np.isin(keys[1], common[1]), 1, np.where(~np.isin(keys[2], common[2]), 2, MOST_WORDS))
-            route = (np.choose(by - 1, [keys[k + 1] for k in range(MOST_WORDS)]) % np.uint64(groups)).astype(np.int64)
-            language = found.language[place]
-            target = (language * (MOST_WORDS + 1) + by) * groups + route
-            order = np.argsort(target, kind="stable")
-            ends = np.flatnonzero(np.diff(target[order], append=-1)) + 1
-            raw, packs = found.data.tobytes(), []
-            for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
-                here = order[a:b]
-                used, number = np.unique(found.words[:, place[here]], return_inverse=True)
-                number = number.reshape(MOST_WORDS, -1) + (used[0] != 0)
-                used = used[used != 0] - 1
-                text = b"\n".join(raw[i:j] for i, j in zip(found.start[used].tolist(), found.end[used].tolist()))
-                packs.append((names[language[here[0]]], int(by[here[0]]), int(route[here[0]]), text.decode(),
-                              number.astype(np.int32).tobytes(), counts[here].astype(np.int32).tobytes()))
-            columns = list(zip(*packs)) or [[]] * 6
-            types = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["lang", "routed_by", "route", "words", "suffixes", "counts"])
-
-    return texts.mapInArrow(run, "lang string, routed_by int, route long, words string, suffixes binary, counts binary")
+    def pack(found: Suffixes, names: list[str]) -> pa.RecordBatch:
+        place, counts = _add_up(found)
+        keys = {size: key[place] for size, key in found.keys.items()}
+        by = np.where(~np.isin(keys[1], common[1]), 1, np.where(~np.isin(keys[2], common[2]), 2, MOST_WORDS))
+        route = (np.choose(by - 1, [keys[k + 1] for k in range(MOST_WORDS)]) % np.uint64(groups)).astype(np.int64)
+        language = found.language[place]
+        target = (language * (MOST_WORDS + 1) + by) * groups + route
+        order = np.argsort(target, kind="stable")
+        ends = np.flatnonzero(np.diff(target[order], append=-1)) + 1
+        length = found.end - found.start + 1
+        lines = pick(np.append(found.data, np.uint8(10)), found.start, length)
+        line = np.cumsum(length) - length
+        lines[line + length - 1] = 10
+        packs = []
+        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            here = order[a:b]
+            used, number = np.unique(found.words[:, place[here]], return_inverse=True)
+            number = number.reshape(MOST_WORDS, -1) + (used[0] != 0)
+            used = used[used != 0] - 1
+            text = pick(lines, line[used], length[used])[:-1].tobytes().decode()
+            packs.append((names[language[here[0]]], int(by[here[0]]), int(route[here[0]]), text,
+                          number.astype(np.int32).tobytes(), counts[here].astype(np.int32).tobytes()))
+        columns = list(zip(*packs)) or [[]] * 6
+        types = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                          ["lang", "routed_by", "route", "words", "suffixes", "counts"])
+
+    return _map_slices(texts, pack, "lang string, routed_by int, route long, words string, suffixes binary, counts binary")
 
 
 def frequent_prefixes(words: np.ndarray, counts: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

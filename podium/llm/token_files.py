@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from podium.llm.batches import SpanHasher, TextSlice, text_slices
+from podium.llm.batches import SpanHasher, TextSlice, pick, text_slices
 from podium.llm.tables import checkpoint_dir, read_table
 
 END_ID = 2
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Words that a process remembers with their ids.
 REMEMBERED_WORDS = 1 << 20
 #: Words that are joined to one string for the tokenizer.
@@ -41,12 +41,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def pick(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """flat[start:start + length] of every span, one behind the other."""
-    before = np.cumsum(length) - length
-    return flat[np.arange(int(length.sum())) + np.repeat(start - before, length)]
-
-
 class TextEncoder:
     """Encodes texts with a tokenizer, each distinct word only once.
 
