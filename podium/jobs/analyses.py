@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, source_dir)``: ``source_dir`` holds the inputs
 as ``athlete_events``, ``noc_regions``, ``host_games`` and ``medal_revisions``
-files. The fact is built lazily from the raw rows, so each analysis plans as
-one scan pruned to the columns it needs; jobs that must store tables live in
+files. Analyses scan the stored fact and the stored leaderboards of the folder,
+which are built when they are missing or the input files have changed (see
+:mod:`podium.jobs.current`); jobs that store their own result live in
 :mod:`podium.jobs.tables`.
 """
 
@@ -11,15 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import (countries, fact as fact_plans, hosting, leaderboards, participation, reports, revisions,
-                          samples, sports, trends)
+from podium.jobs.current import current_inputs as _inputs, current_leaderboard, current_mart
+from podium.plans import (awards, countries, fact as fact_plans, factors, hosting, leaderboards, participation,
+                          reports, revisions, samples, sports, trends)
 from podium.plans.inputs import StudyInputs
 
 
-def _inputs(spark: SparkSession, source_dir: str) -> StudyInputs:
-    return StudyInputs.from_folder(spark, source_dir)
-
-
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return _inputs(spark, source_dir).fact
 
@@ -39,7 +37,7 @@ def audit_shared_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _inputs(spark, source_dir)
+    i = StudyInputs.from_folder(spark, source_dir)
     return fact_plans.audit_dimension_keys(i.events, i.noc_regions, i.host_games)
 
 
@@ -137,16 +135,14 @@ def sample_country_medals(spark: SparkSession, source_dir: str) -> DataFrame:
     return samples.sample_country_medals(i.fact, samples.sample_countries(i.hosts))
 
 
-# Leaderboards and host placings, computed without storing the leaderboard.
+# Host placings, read from the stored leaderboards.
 
 def _top5_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _inputs(spark, source_dir)
-    return leaderboards.top5_athletes(i.fact, i.hosts)
+    return current_leaderboard(spark, source_dir, "top5_athletes", leaderboards.top5_athletes)
 
 
 def _top5_medals(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _inputs(spark, source_dir)
-    return leaderboards.top5_medals(i.fact, i.hosts)
+    return current_leaderboard(spark, source_dir, "top5_medals", leaderboards.top5_medals)
 
 
 def host_first_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,7 +311,7 @@ def approx_age_quantiles_by_sport(spark: SparkSession, source_dir: str) -> DataF
 # Medal revisions.
 
 def current_medal_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revisions.current_medal_decisions(_inputs(spark, source_dir).medal_revisions)
+    return revisions.current_medal_decisions(StudyInputs.from_folder(spark, source_dir).medal_revisions)
 
 
 def apply_medal_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,3 +329,13 @@ def revised_medal_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def revision_feed_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     i = _inputs(spark, source_dir)
     return revisions.revision_feed_quality(i.medal_revisions, i.fact)
+
+
+# Awards and the factors behind them.
+
+def medal_awards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return awards.medal_awards(_fact(spark, source_dir))
+
+
+def medal_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return factors.medal_factors(_fact(spark, source_dir), current_mart(spark, source_dir))

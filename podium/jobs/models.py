@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.jobs.current import current_inputs
 from podium.plans import model, resampling
-from podium.plans.inputs import StudyInputs
 from podium.sources.catalog import Workspace
 
 NAMESPACE = "podium"
@@ -14,7 +14,7 @@ NAMESPACE = "podium"
 def medal_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on editions before 2016, score later ones; store the model and its quality."""
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     features = ws.save(model.medal_features(i.fact, i.hosts), "medal_features")
     fitted = model.fit_medal_model(features)
     fitted.write().save(ws.subfolder("medal_model"))
@@ -24,10 +24,10 @@ def medal_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hosting_impact_bootstrap(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     return resampling.hosting_impact_bootstrap(i.fact, i.hosts)
 
 
 def hosting_permutation_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     return resampling.hosting_permutation_test(i.fact, i.hosts)

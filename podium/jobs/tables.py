@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import fact as fact_plans, hosting, leaderboards, reports, revisions, storage
-from podium.plans.fact import FACT_SCHEMA
+from podium.jobs.current import current_inputs, current_mart
+from podium.plans import (fact as fact_plans, forecast, history, hosting, leaderboards, repair, reports, revisions,
+                          storage)
 from podium.plans.inputs import StudyInputs
 from podium.plans.study import run_study as run_whole_study
 from podium.sources import raw
@@ -50,22 +51,22 @@ def override_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def describe_fact_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns of the stored fact; where there is none, an empty one is declared first."""
+    """Columns of the stored fact, which is built first where there is none."""
     ws = Workspace(spark, NAMESPACE)
     if not ws.exists("fact"):
-        ws.save(spark.createDataFrame([], FACT_SCHEMA), "fact")
+        build_fact(spark, source_dir)
     return ws.describe("fact").select("col_name", "data_type", "comment")
 
 
 def top5_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     return ws.save(leaderboards.top5_athletes(i.fact, i.hosts), "top5_athletes")
 
 
 def top5_medals(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     return ws.save(leaderboards.top5_medals(i.fact, i.hosts), "top5_medals")
 
 
@@ -81,7 +82,7 @@ def validate_raw_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_edition_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the country-edition mart partitioned by edition."""
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     mart = reports.country_edition_mart(i.fact, i.hosts).repartition("games")
     stored = ws.save(mart, "country_edition_mart", partition_by=["games"])
     return stored.select("country", "games", "entries", "athletes", "medal_rows", "gold", "silver",
@@ -91,7 +92,7 @@ def country_edition_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_by_edition_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the fact by season and edition; rows per folder, read back from the files."""
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     path = ws.subfolder("fact_by_edition")
     storage.export_fact_by_edition(storage.conform_to_fact(i.fact), path)
     return storage.rows_per_folder(storage.read_fact_export(spark, path))
@@ -118,16 +119,42 @@ def apply_medal_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hosting_impact_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The athlete hosting comparison, registered as view athletes_avg_comparison."""
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     return replace_view(hosting.hosting_impact_athletes(i.fact, i.hosts), "athletes_avg_comparison")
 
 
 def hosting_impact_medals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The medal hosting comparison, registered as view medals_avg_comparison."""
-    i = StudyInputs.from_folder(spark, source_dir)
+    i = current_inputs(spark, source_dir)
     return replace_view(hosting.hosting_impact_medals(i.fact, i.hosts), "medals_avg_comparison")
 
 
 def run_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_whole_study(spark, source_dir, namespace=NAMESPACE)
 
+
+
+def medal_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every medal that revised entries have held, and when."""
+    ws = Workspace(spark, NAMESPACE)
+    i = current_inputs(spark, source_dir)
+    return ws.save(history.medal_history(i.fact, i.medal_revisions), "medal_history")
+
+
+def clean_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the repaired fact beside the fact, and the number of repairs per column."""
+    ws = Workspace(spark, NAMESPACE)
+    fact = current_inputs(spark, source_dir).fact
+    sports = ws.save(repair.event_sports(fact), "event_sports")
+    repaired = repair.repair_entries(fact, sports)
+    ws.save(repair.count_repairs(repaired), "repair_counts")
+    return ws.save(repair.merge_repeats(repaired), "clean_results")
+
+
+def forecast_country_medals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the forecasts, and their errors beside those of the edition before."""
+    ws = Workspace(spark, NAMESPACE)
+    i = current_inputs(spark, source_dir)
+    forecasts = ws.save(forecast.forecast_country_medals(i.fact, current_mart(spark, source_dir)), "medal_forecasts")
+    ws.save(forecast.forecast_errors(forecasts), "medal_forecast_errors")
+    return forecasts

@@ -13,6 +13,7 @@ that a cluster names for durable intermediate data.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -40,6 +41,8 @@ class Workspace:
         base = (root or shared_root(spark)).rstrip("/")
         self.folder = f"{base}/{namespace}-tables/run-{run or uuid.uuid4().hex}"
         self._versions: dict[str, int] = {}
+        self._current: dict[str, str] = {}  # folders that this object wrote, by what they hold
+        self._replaced: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{base}/{namespace}.db'")
 
     def qualified(self, name: str) -> str:
@@ -84,8 +87,60 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        if name in self._current:
+            self._replaced.setdefault(name, []).append(self._current[name])
+        self._current[name] = path
         return self.register(name, path, schema=df.schema, partition_by=partition_by)
 
+    def remove_replaced(self, name: str) -> None:
+        """Remove the versions of table ``name`` that this object wrote and has replaced since.
+
+        Results that still read them must be stored first.
+        """
+        for path in self._replaced.pop(name, []):
+            self._remove_own(path)
+
+    def supersede(self, part: str, path: str) -> None:
+        """Note that ``path``, written by this object, now holds ``part`` of a table; remove its former folder
+        if this object wrote that too."""
+        before = self._current.get(part)
+        self._current[part] = path
+        if before:
+            self._remove_own(before)
+
+    def _file_system(self, path: str):
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), location
+
+    def _remove_own(self, path: str) -> None:
+        if path.startswith(f"{self.folder}/"):
+            files, location = self._file_system(path)
+            files.delete(location, True)
+
+    def files_stamp(self, paths: Sequence[str]) -> str:
+        """A hash of the names, sizes and times of all files below ``paths``; it changes when they do."""
+        stamp = hashlib.sha256()
+        for path in paths:
+            files, location = self._file_system(path)
+            found, listing = [], files.listFiles(location, True)
+            while listing.hasNext():
+                file = listing.next()
+                found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+            stamp.update("\n".join(sorted(found)).encode())
+        return stamp.hexdigest()
+
+    def has_folder(self, path: str) -> bool:
+        files, location = self._file_system(path)
+        return files.exists(location)
+
+    def property(self, name: str, key: str) -> str | None:
+        """A property of table ``name``, None where it is not set."""
+        found = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+        return found.get(key)
+
+    def set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to table ``name``, matching columns by position."""
         df.write.insertInto(f"{self.namespace}.{name}", overwrite=False)
