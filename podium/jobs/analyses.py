@@ -339,3 +339,11 @@ def medal_awards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def medal_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     return factors.medal_factors(_fact(spark, source_dir), current_mart(spark, source_dir))
+
+
+def host_effect_by_sport_offset(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.host_effect_by_sport_offset(*_hosted(spark, source_dir))
+
+
+def medal_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.medal_streaks(_fact(spark, source_dir))

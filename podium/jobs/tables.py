@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs.current import current_inputs, current_mart
-from podium.plans import (fact as fact_plans, forecast, history, hosting, leaderboards, repair, reports, revisions,
-                          storage)
+from podium.plans import (fact as fact_plans, forecast, history, hosting, leaderboards, people, repair, reports,
+                          revisions, storage)
 from podium.plans.inputs import StudyInputs
 from podium.plans.study import run_study as run_whole_study
 from podium.sources import raw
-from podium.sources.catalog import Workspace, replace_view
+from podium.sources.catalog import Workspace, checkpoint_to_shared_folder, replace_view
 
 NAMESPACE = "podium"
 
@@ -158,3 +158,17 @@ def forecast_country_medals(spark: SparkSession, source_dir: str) -> DataFrame:
     forecasts = ws.save(forecast.forecast_country_medals(i.fact, current_mart(spark, source_dir)), "medal_forecasts")
     ws.save(forecast.forecast_errors(forecasts), "medal_forecast_errors")
     return forecasts
+
+
+def link_duplicate_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the map from athlete ids to people, for analyses that count people."""
+    ws = Workspace(spark, NAMESPACE)
+    checkpoint_to_shared_folder(spark)
+    return ws.save(people.link_duplicate_athletes(current_inputs(spark, source_dir).fact), "athlete_people")
+
+
+def athletes_over_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one summary per country and edition, and answer every span of years from these."""
+    ws = Workspace(spark, NAMESPACE)
+    summaries = ws.save(people.athlete_summaries(current_inputs(spark, source_dir).fact), "athlete_summaries")
+    return people.athletes_over_span(summaries)

@@ -22,11 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.columns import TEAM_SPORTS, TEAM_SPORTS_WITH_CRICKET, is_individual, is_medal, ratio, round2
-from podium.plans.fact import with_fact
-
-
-def _r2(e: str) -> str:
-    return f"round(({e})::DECIMAL(28,10), 2)::DOUBLE"
 
 
 def _edition_paired(groups: DataFrame) -> DataFrame:
@@ -87,15 +82,3 @@ def sport_medal_ratio_matched(fact: DataFrame) -> DataFrame:
             .agg(round2(F.avg("a")).alias("athletes_avg"), round2(F.avg("m")).alias("medals_avg"),
                  round2(ratio(F.sum("m"), F.sum("a"))).alias("medal_athlete_ratio"))
             .orderBy(F.desc_nulls_last("medal_athlete_ratio"), F.asc("sport")))
-
-
-# Reference SQL (DuckDB) of the sport-by-sport pairing.
-SPORT_MEDAL_RATIO_MATCHED_SQL = with_fact(f"""
-SELECT m.sport AS sport, {_r2('avg(athletes)')} AS athletes_avg, {_r2('avg(medals)')} AS medals_avg,
-       {_r2('sum(medals) / nullif(sum(athletes), 0)')} AS medal_athlete_ratio
-FROM (SELECT games, sport, count(id) AS medals FROM fact
-      WHERE medal IN ('Gold', 'Silver', 'Bronze') GROUP BY games, sport) m
-JOIN (SELECT games, sport, count(DISTINCT id) AS athletes FROM fact GROUP BY games, sport) a
-  ON m.games = a.games AND m.sport = a.sport
-GROUP BY m.sport
-""")

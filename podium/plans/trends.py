@@ -111,6 +111,59 @@ def host_medal_rate_by_offset(fact: DataFrame, hosts: DataFrame, span: int = HOS
                     ratio("medals", "edition_medals").alias("medal_share")))
 
 
+def host_effect_by_sport_offset(fact: DataFrame, hosts: DataFrame, span: int = HOSTING_SPAN) -> DataFrame:
+    """Medals of host countries per sport, from ``span`` editions before hosting to as many after.
+
+    A hosting counts at an offset where that edition of its season exists and
+    had entries in the sport, from whatever country. The host's entries there
+    may be none. The share is that among all countries' medals in the sport.
+    Sport by sport, offsets before 0 show a rise that hosting itself doesn't explain.
+    """
+    cells = (fact.groupBy("games", "sport", "region")
+             .agg(F.min("season").alias("season"), F.min("year").alias("year"), F.count(F.lit(1)).alias("entries"),
+                  F.count_if(is_medal()).alias("medals")))
+    editions = (cells.groupBy("games").agg(F.min("season").alias("season"), F.min("year").alias("year"))
+                .withColumn("place", F.row_number().over(Window.partitionBy("season").orderBy("year", "games"))))
+    held = cells.groupBy("games", "sport").agg(F.sum("medals").alias("all_medals"))
+    countries = cells.where("region is not null").select(F.col("region").alias("host_country")).distinct()
+    hostings = (hosts.select(F.col("game").alias("games"), "host_country").distinct().join(countries, "host_country")
+                .join(editions, "games")
+                .select("host_country", "season", "place", F.explode(F.sequence(F.lit(-span), F.lit(span))).alias("edition_offset"))
+                .withColumn("place", F.col("place") + F.col("edition_offset")))
+    own = cells.select(F.col("games").alias("own_games"), F.col("sport").alias("own_sport"), "region", "entries", "medals")
+    around = (hostings.join(editions.select("season", "place", "games"), ["season", "place"]).join(held, "games")
+              .join(own, (F.col("own_games") == F.col("games")) & F.col("own_sport").eqNullSafe(F.col("sport"))
+                    & (F.col("region") == F.col("host_country")), "left"))
+    return (around.groupBy("sport", "edition_offset")
+            .agg(F.count(F.lit(1)).alias("hostings"), F.coalesce(F.sum("entries"), F.lit(0)).alias("entries"),
+                 F.coalesce(F.sum("medals"), F.lit(0)).alias("medals"), F.sum("all_medals").alias("all_medals"))
+            .select("sport", "edition_offset", "hostings", "entries", "medals", ratio("medals", "entries").alias("medal_rate"),
+                    ratio("medals", "all_medals").alias("medal_share")))
+
+
+def medal_streaks(fact: DataFrame) -> DataFrame:
+    """Runs of successive stagings of an event at all of which a country won a medal.
+
+    Editions without the event don't break a run. ``running`` tells whether it
+    includes the event's latest staging.
+    """
+    results = (fact.where(F.col("event").isNotNull()).groupBy("event", "games", F.col("region").alias("country"))
+               .agg(F.min("year").alias("year"), F.coalesce(F.max(is_medal()), F.lit(False)).alias("won"),
+                    F.coalesce(F.max(F.col("medal") == "Gold"), F.lit(False)).alias("gold")))
+    stagings = (results.groupBy("event", "games").agg(F.min("year").alias("year"))
+                .withColumn("staging", F.row_number().over(Window.partitionBy("event").orderBy("year", "games")))
+                .withColumn("latest", F.max("staging").over(Window.partitionBy("event"))))
+    won = (results.where(F.col("won") & F.col("country").isNotNull()).select("event", "games", "country", "gold")
+           .join(stagings, ["event", "games"]))
+    by_time = Window.partitionBy("event", "country").orderBy("staging")
+    return (won.withColumn("run", F.col("staging") - F.row_number().over(by_time))  # the same throughout a run
+            .groupBy("event", "country", "run")
+            .agg(F.min_by("games", "staging").alias("first_games"), F.max_by("games", "staging").alias("last_games"),
+                 F.count(F.lit(1)).alias("stagings"), F.count_if("gold").alias("golds"),
+                 (F.max("staging") == F.max("latest")).alias("running"))
+            .drop("run"))
+
+
 # Reference SQL (DuckDB), with the windows over the plain per-edition groups.
 EDITION_GROWTH_SQL = with_fact("""
 WITH e AS (
@@ -159,3 +212,29 @@ SELECT edition_offset, count(*) AS hostings, sum(entries) AS entries, sum(medals
        sum(medals) / nullif(sum(entries), 0) AS medal_rate, sum(medals) / nullif(sum(edition_medals), 0) AS medal_share
 FROM w GROUP BY edition_offset
 """)
+HOST_EFFECT_BY_SPORT_OFFSET_SQL = with_fact("""
+WITH e AS (SELECT games, season, row_number() OVER (PARTITION BY season ORDER BY year, games) AS place
+           FROM (SELECT games, min(season) AS season, min(year) AS year FROM fact GROUP BY games)),
+h AS (SELECT DISTINCT game, host_country FROM host_games WHERE host_country IN (SELECT region FROM fact)),
+o AS (SELECT h.host_country, x.n AS edition_offset, e2.games
+      FROM h JOIN e ON e.games = h.game CROSS JOIN (SELECT unnest(range(-2, 3)) AS n) x
+      JOIN e e2 ON e2.season = e.season AND e2.place = e.place + x.n)
+SELECT f.sport, o.edition_offset::INT AS edition_offset, count(DISTINCT (o.host_country, o.games)) AS hostings,
+       count(*) FILTER (WHERE f.region = o.host_country) AS entries,
+       count(*) FILTER (WHERE f.region = o.host_country AND f.medal IN ('Gold', 'Silver', 'Bronze')) AS medals,
+       medals / nullif(entries, 0) AS medal_rate,
+       medals / nullif(count(*) FILTER (WHERE f.medal IN ('Gold', 'Silver', 'Bronze')), 0) AS medal_share
+FROM o JOIN fact f ON f.games = o.games GROUP BY f.sport, o.edition_offset
+""")
+MEDAL_STREAKS_SQL = with_fact("""
+WITH s AS (SELECT event, games, row_number() OVER (PARTITION BY event ORDER BY min(year), games) AS n,
+                  count(*) OVER (PARTITION BY event) AS latest
+           FROM fact WHERE event IS NOT NULL GROUP BY event, games),
+w AS (SELECT s.event, region AS country, s.games, n, latest, bool_or(medal = 'Gold') AS gold,
+             n - row_number() OVER (PARTITION BY s.event, region ORDER BY n) AS run
+      FROM s JOIN fact f ON f.event = s.event AND f.games = s.games
+      WHERE region IS NOT NULL AND medal IN ('Gold', 'Silver', 'Bronze') GROUP BY s.event, region, s.games, n, latest)
+SELECT event, country, arg_min(games, n) AS first_games, arg_max(games, n) AS last_games, count(*) AS stagings,
+       count(*) FILTER (WHERE gold) AS golds, max(n) = max(latest) AS running
+FROM w GROUP BY event, country, run
+""")

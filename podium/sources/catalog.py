@@ -14,6 +14,7 @@ that a cluster names for durable intermediate data.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -29,6 +30,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint_to_shared_folder(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the shared folder, unless the session names another."""
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 class Workspace:
     """A catalog namespace plus this run's own folder for table files."""
 
@@ -48,9 +55,9 @@ class Workspace:
     def qualified(self, name: str) -> str:
         return f"`{self.namespace}`.`{name}`"
 
-    def new_path(self, name: str) -> str:
+    def new_path(self, name: str, version: int | None = None) -> str:
         """A folder for a new version of table ``name``, never used before."""
-        version = self._versions.get(name, 0) + 1
+        version = self._versions.get(name, 0) + 1 if version is None else version
         self._versions[name] = version
         return f"{self.folder}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
 
@@ -133,6 +140,20 @@ class Workspace:
         files, location = self._file_system(path)
         return files.exists(location)
 
+    def subfolders(self, path: str) -> list[str]:
+        """Names of the folders in ``path``, none where it doesn't exist."""
+        files, location = self._file_system(path)
+        return [f.getPath().getName() for f in files.listStatus(location) if f.isDirectory()] if files.exists(location) else []
+
+    def written_versions(self, name: str) -> list[str]:
+        """Folders below this run's folder for ``name`` whose write was completed, oldest first.
+
+        Their names start with a word and the version: ``v3-…`` or ``batch-3-…``.
+        """
+        folder = self.subfolder(name)
+        versions = [(int(m[1]), f"{folder}/{v}") for v in self.subfolders(folder) if (m := re.match(r"[a-z]+-?(\d+)-", v))]
+        return [path for _, path in sorted(versions) if self.has_folder(f"{path}/_SUCCESS")]
+
     def property(self, name: str, key: str) -> str | None:
         """A property of table ``name``, None where it is not set."""
         found = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
