@@ -1,20 +1,25 @@
 """Main text of web pages, by a recurrent network that labels blocks.
 
 A page is read as a sequence of text blocks. Each block is a vector: hashed
-names of the elements around it, hashed words, and its length, links and
-punctuation. A bidirectional LSTM in numpy reads the sequence both ways, so
-every block is judged in the context of the whole page, and the blocks taken
-for article text are joined.
-
-The network is trained on layouts put together from the names that sites
-commonly give to articles and to what surrounds them, filled with blocks of the
-pages at hand. No labelled pages are needed.
+names of the elements around it, hashed words, its length, links and
+punctuation, and what part of the page's text stands in the same container. A
+bidirectional LSTM in numpy reads the sequence both ways, so every block is
+judged in the context of the whole page, and the blocks taken for article text
+are joined.
+
+The network is trained on made-up layouts, filled with blocks of the pages at
+hand: texts that several pages share stand for menus and notices, the others
+for articles. Some layouts use names that sites commonly give to such parts, the
+others invented names or none, so that the network learns to tell an article
+by what it looks like. No labelled pages are needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from random import Random
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +31,7 @@ from podium.llm.batches import SpanHasher, find_words, lower_ascii
 from podium.llm.html_blocks import Block, page_blocks
 from podium.llm.tables import read_table, sample_by_hash
 
-PATH_SIZE, WORD_SIZE, OTHER_SIZE = 128, 16, 6
+PATH_SIZE, WORD_SIZE, OTHER_SIZE = 128, 16, 12
 HIDDEN = 16
 BATCH_BLOCKS = 4096
 
@@ -40,6 +45,13 @@ OTHER_NAMES = ("nav", "header", "footer", "aside", "form", "nav menu", "ul menu"
                "div comment", "ol comment-list", "div responses", "div replies", "div related", "div recommended",
                "div share", "div social", "div breadcrumbs", "div footer", "div header", "div copyright", "div legal",
                "div tags", "div widget", "div pagination", "div toolbar", "dialog", "div disclaimer")
+#: Those that pages have even where all other names are their own.
+PLAIN_NAMES = ("footer", "header", "aside", "div ad")
+COMMENT_NAMES = ("div comments", "section comments", "div comment", "ol comment-list", "div responses", "div replies")
+
+
+#: Elements that hold text within a container.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody thead tr td th figure figcaption".split())
 
 
 @lru_cache(maxsize=65536)
@@ -56,8 +68,27 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
     return vector
 
 
-def block_features(blocks: Sequence[Block]) -> np.ndarray:
-    """One row of inputs for each block; words are counted over the whole text."""
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    end = len(path)
+    while end and path[end - 1].split()[0] in TEXT_TAGS:
+        end -= 1
+    return path[:end]
+
+
+def _context(page: Sequence[Block]) -> np.ndarray:
+    """How each block's container compares with the page: its share of text, links, size, and the block's place."""
+    numbers: dict[tuple[str, ...], int] = {}
+    container = np.array([numbers.setdefault(_container(b.path), len(numbers)) for b in page])
+    length, linked = np.array([[len(b.text), b.linked] for b in page], float).T
+    chars, links, blocks = (np.bincount(container, w, len(numbers))[container] for w in (length, linked, np.ones(len(page))))
+    share = chars / length.sum()
+    return np.stack([share, share >= share.max(), links / chars, np.log1p(chars / blocks) / 6, np.log1p(blocks) / 3,
+                     np.arange(len(page)) / len(page)], axis=1)
+
+
+def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    """One row of inputs for each block of all pages; words are counted over the whole text."""
+    blocks = [b for page in pages for b in page]
     texts = [b.text.encode("utf-8", "replace") for b in blocks]
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
     data = lower_ascii(np.frombuffer(b"".join(texts), np.uint8))
@@ -69,7 +100,7 @@ def block_features(blocks: Sequence[Block]) -> np.ndarray:
     other = np.stack([np.log1p(n_words) / 4, np.log1p(length) / 6, np.array([b.linked for b in blocks]) / length,
                       np.array([b.text[-1] in ".!?:;\"”" for b in blocks]), n_words < 4, n_words > 40], axis=1)
     return np.concatenate([np.stack([_path_vector(b.path) for b in blocks]), counts / np.maximum(n_words, 1)[:, None],
-                           other], axis=1).astype(np.float32)
+                           other, np.concatenate([_context(page) for page in pages])], axis=1).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -151,51 +182,110 @@ class BlockLabeller:
         return grads
 
 
-def made_up_layout(draw: np.random.Generator, texts: Sequence[Block]) -> tuple[list[Block], list[bool]]:
-    """A page of random layout filled with given texts, and which blocks are its article."""
-    shell = () if draw.random() < .1 else ("html", "body")
-    if draw.random() < .5:
-        shell = (*shell, "div " + draw.choice(["page", "wrapper", "container", "site"]))
-    blocks, wanted = [], []
-
-    def fill(path: tuple[str, ...], count: int, article: bool) -> None:
-        for _ in range(count):
-            source = texts[draw.integers(len(texts))]
-            inner = draw.choice(["p", "p", "p", "h1", "h2", "li", "blockquote", "div", "span"] if article else
-                                ["p", "li", "div", "h3", "span", "a"])
-            text = source.text if article or draw.random() < .4 else " ".join(source.text.split()[:draw.integers(1, 12)])
-            linked = len(text) if not article and draw.random() < .5 else 0
-            blocks.append(Block((*path, *(["ul"] if inner == "li" else []), *([inner] if inner not in ("span", "a") else [])),
-                                text, linked))
-            wanted.append(article)
-
-    def others(path: tuple[str, ...], most: int) -> None:
-        for name in draw.choice(OTHER_NAMES, draw.integers(0, most + 1)):
-            fill((*path, str(name)), int(draw.integers(1, 7)), False)
-
-    others(shell, 4)
-    article = (*shell, str(draw.choice(ARTICLE_NAMES))) if draw.random() < .85 else shell  # or straight in the page
-    if draw.random() < .2:
-        article = (*article, str(draw.choice(ARTICLE_NAMES)))
-    for _ in range(draw.integers(1, 4)):
-        fill(article, int(draw.integers(1, 12)), True)
-        if draw.random() < .5:
-            others(article, 1)
-    others(shell, 4)
-    return blocks, wanted
+class Texts(NamedTuple):
+    """Texts to fill layouts with: those of articles, and those that several pages share."""
+
+    article: Sequence[str]
+    shared: Sequence[str]
 
 
-def train_labeller(texts: Sequence[Block], rounds: int = 300, pages: int = 24, seed: int = 7) -> BlockLabeller:
+class _Layout:
+    """A page of random layout: its blocks, and which of them are article text."""
+
+    def __init__(self, draw: Random, texts: Texts):
+        self.draw, self.texts = draw, texts
+        self.blocks: list[Block] = []
+        self.wanted: list[bool] = []
+        self.named = draw.random() < .6  # whether names tell what parts are
+        shell = () if draw.random() < .1 else ("html", "body")
+        if draw.random() < .5:
+            shell = (*shell, "div " + draw.choice(["page", "wrapper", "container", "site"]))
+        self._others(shell, 4)
+        article = (*shell, self._name(ARTICLE_NAMES)) if draw.random() < .9 else shell  # or straight in the page
+        if draw.random() < .2:
+            article = (*article, self._name(ARTICLE_NAMES))
+        self._article(article)
+        self._others(shell, 4)
+
+    def _invented(self) -> str:
+        word = "".join(self.draw.choices("abcdefghiklmnoprstuvwz", k=self.draw.randrange(2, 9)))
+        return self.draw.choice(["div", "div", "section"]) + (f" {word}" if self.draw.random() < .8 else "")
+
+    def _name(self, known: Sequence[str]) -> str:
+        return self.draw.choice(known) if self.named and self.draw.random() < .9 else self._invented()
+
+    def _text(self, pool: Sequence[str], most_words: int | None = None) -> str:
+        text = pool[self.draw.randrange(len(pool))]
+        return text if most_words is None else " ".join(text.split()[:self.draw.randrange(1, most_words + 1)])
+
+    def _add(self, path: tuple[str, ...], tag: str, text: str, article: bool, linked: bool = False) -> None:
+        inner = {"li": ("ul", "li"), "text": ()}.get(tag, (tag,))
+        self.blocks.append(Block((*path, *inner), text, len(text) if linked else 0))
+        self.wanted.append(article)
+
+    def _article(self, path: tuple[str, ...]) -> None:
+        draw, short = self.draw, self.draw.random() < .3
+        if draw.random() < .15:  # hardly more than a heading
+            for tag in ("h1", *draw.choices(["p", "text"], k=draw.randrange(0, 3))):
+                self._add(path, tag, self._text(self.texts.article, 6), True)
+            return
+        if draw.random() < .8:
+            self._add(path, draw.choice(["h1", "h1", "h2"]), self._text(self.texts.article, 12), True)
+        for _ in range(draw.randrange(1, 4)):
+            for _ in range(draw.randrange(1, 3 if short else 10)):
+                self._add(path, draw.choice(["p", "p", "p", "p", "text", "blockquote"]),
+                          self._text(self.texts.article, 25 if short or draw.random() < .15 else None), True)
+            if draw.random() < .3:
+                self._add(path, draw.choice(["h2", "h3"]), self._text(self.texts.article, 6), True)
+                for _ in range(draw.randrange(2, 9) if draw.random() < .6 else 0):
+                    self._add(path, "li", self._text(self.texts.article, 9), True)
+            if draw.random() < .3:
+                self._others(path, 1)
+
+    def _others(self, path: tuple[str, ...], most: int) -> None:
+        for _ in range(self.draw.randrange(0, most + 1)):
+            self.draw.choice([self._menu, self._menu, self._notice, self._notice, self._comments])(path)
+
+    def _menu(self, path: tuple[str, ...]) -> None:
+        path = (*path, self._name(OTHER_NAMES))
+        tag = self.draw.choice(["li", "text", "p", "div"])
+        for _ in range(self.draw.randrange(2, 9)):
+            self._add(path, tag, self._text(self.texts.shared, 4), False, linked=self.draw.random() < .95)
+
+    def _notice(self, path: tuple[str, ...]) -> None:
+        """An advert, a notice, a footer, a form: a few short texts."""
+        path = (*path, self.draw.choice(PLAIN_NAMES) if self.draw.random() < .5 else self._name(OTHER_NAMES))
+        for _ in range(self.draw.randrange(1, 4)):
+            pool = self.texts.shared if self.draw.random() < .5 else self.texts.article
+            self._add(path, self.draw.choice(["text", "text", "p", "h3"]), self._text(pool, 18), False,
+                      linked=self.draw.random() < .3)
+
+    def _comments(self, path: tuple[str, ...]) -> None:
+        """Readers' comments: who, when, and some text, again and again."""
+        path, item = (*path, self._name(COMMENT_NAMES)), self._invented()
+        if self.draw.random() < .6:
+            self._add(path, "h3", self._text(self.texts.shared, 3), False)
+        tags, linked, reply = self.draw.choices(["text", "p", "h4"], k=2), self.draw.random() < .5, self.draw.random() < .5
+        for _ in range(self.draw.randrange(1, 8)):
+            here = (*path, item)
+            self._add(here, tags[0], self._text(self.texts.article, 2), False, linked=linked)
+            self._add(here, "p", self._text(self.texts.article, 50), False)
+            if reply:
+                self._add(here, tags[1], self._text(self.texts.shared, 2), False, linked=True)
+
+
+def train_labeller(texts: Texts, rounds: int = 700, pages: int = 24, seed: int = 7) -> BlockLabeller:
     """Train on rounds batches of made-up pages by Adam."""
-    draw, model = np.random.default_rng(seed), BlockLabeller(seed)
-    texts = texts or [Block((), "A line of text.", 0)]
+    draw, layouts, model = np.random.default_rng(seed), Random(seed), BlockLabeller(seed)
+    article = texts.article or ["A line of text."]
+    texts = Texts(article, texts.shared or article)
     mean = {k: np.zeros_like(v) for k, v in model.weights.items()}
     square = {k: np.zeros_like(v) for k, v in model.weights.items()}
     for step in range(1, rounds + 1):
-        made = [made_up_layout(draw, texts) for _ in range(pages)]
-        x = block_features([b for blocks, _ in made for b in blocks])
+        made = [page for page in (_Layout(layouts, texts) for _ in range(pages)) if page.blocks]
+        x = block_features([page.blocks for page in made])
         x[:, :PATH_SIZE] *= draw.random((len(x), PATH_SIZE)) > .03  # no single name may decide alone
-        grads = model.gradients(x, np.array([len(b) for b, _ in made]), np.concatenate([w for _, w in made]))
+        grads = model.gradients(x, np.array([len(page.blocks) for page in made]), np.concatenate([page.wanted for page in made]))
         rate = 0.02 * min(1, 2 * (1 - step / (rounds + 1)))
         for k, g in grads.items():
             mean[k] += 0.1 * (g - mean[k])
@@ -216,7 +306,7 @@ def main_texts(model: BlockLabeller, pages: Sequence[str | None]) -> list[str]:
             count //= 2
         chosen, order = order[:count], order[count:]
         lengths = np.array([len(blocks[i]) for i in chosen])
-        chance = model.label(block_features([b for i in chosen for b in blocks[i]]), lengths)
+        chance = model.label(block_features([blocks[i] for i in chosen]), lengths)
         for i, own in zip(chosen, np.split(chance, np.cumsum(lengths)[:-1])):
             texts[i] = "\n".join(b.text for b, p in zip(blocks[i], own) if p >= 0.5)
     return texts
@@ -231,8 +321,7 @@ def extract_pages(pages: DataFrame, sample_pages: int = 200) -> DataFrame:
     """
     sample = sample_by_hash(pages.where("html is not null and page_id is not null").select("page_id", "html"),
                             "page_id", sample_pages)
-    texts = [Block((), b, 0) for (b,) in _sample_blocks(sample).orderBy("text").collect()]
-    model = train_labeller(texts)
+    model = train_labeller(sample_texts(sample))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -246,14 +335,15 @@ def extract_pages(pages: DataFrame, sample_pages: int = 200) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
-def _sample_blocks(pages: DataFrame) -> DataFrame:
-    """Up to 20 texts of each page, shortened to 300 characters."""
+def sample_texts(pages: DataFrame) -> Texts:
+    """The whole texts of all blocks of some pages, those that two pages or more share apart."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b.text[:300] for html in batch.column(0).to_pylist() for b in page_blocks(html)[:20]]
+            texts = [text for html in batch.column(0).to_pylist() for text in {b.text for b in page_blocks(html)}]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
 
-    return pages.select("html").mapInArrow(cut, "text string")
+    found = pages.select("html").mapInArrow(cut, "text string").groupBy("text").count().orderBy("text").collect()
+    return Texts([r.text for r in found if r["count"] == 1], [r.text for r in found if r["count"] > 1])
 
 
 def extract_page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

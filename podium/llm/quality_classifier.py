@@ -63,8 +63,7 @@ def _features(sizes: np.ndarray) -> np.ndarray:
                      np.log(length) / 10, gain * np.log(length), 10 / np.sqrt(length)], axis=1)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    pieces = [b[i:i + PIECE_BYTES] for b in map(str.encode, texts) for i in range(0, len(b), PIECE_BYTES)]
+def _dictionary(pieces: list[bytes]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:  # too few pieces to train on: their text itself serves as the dictionary
@@ -82,30 +81,40 @@ def _calibrate(sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame, per_label: int = 6000, sample_chars: int = 20_000,
+def _spread_pieces(text: str, count: int) -> Column:
+    """Up to count pieces of a text, at even distances from its start to its end."""
+    return F.expr(f"""transform(sequence(0, least({count}, ceil(length({text}) / {PIECE_BYTES})) - 1),
+        i -> substring({text}, cast(1 + i * length({text}) / least({count}, ceil(length({text}) / {PIECE_BYTES})) as int), {PIECE_BYTES}))""")
+
+
+def fit_classifier(documents: DataFrame, labels: DataFrame, per_label: int = 6000, text_pieces: int = 16,
                    label: str = "quality") -> CompressionClassifier | None:
     """Learn from labelled documents; None where either label has no document.
 
     The fit uses per_label documents of each label at most (those whose ids
-    hash lowest) and sample_chars characters of each, so that what reaches the
-    driver is bounded. Two thirds of them make the dictionaries, the others
-    the calibration. Labels other than 0 and 1 and null ids are left out.
+    hash lowest). Two thirds of them make the dictionaries: each gives up to
+    text_pieces pieces from all its parts to the driver. The others are
+    compressed whole, by Spark, and only their sizes are used for the
+    calibration. Labels other than 0 and 1 and null ids are left out.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("doc_id").isNotNull()).distinct()
     chosen = [sample_by_hash(known.where(F.col("label") == k), "doc_id", per_label) for k in (0, 1)]
-    sample = (documents.select("doc_id", F.substring("text", 1, sample_chars).alias("text")).where("text != ''")
-              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-              .dropDuplicates(["doc_id", "label"]).orderBy(F.xxhash64("doc_id"), "doc_id", "label").toPandas())
-    to_calibrate = np.arange(len(sample)) % 3 == 2
-    texts = {k: sample.text[(sample.label == k) & ~to_calibrate].tolist() for k in (0, 1)}
+    sample = (documents.select("doc_id", "text").where("text != ''")
+              .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id", "label"])
+              .withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3)) == 2))
+    pieces = (sample.where("not calibrates").orderBy(F.xxhash64("doc_id"), "doc_id")
+              .select("label", _spread_pieces("text", text_pieces).alias("pieces")).collect())
+    texts = {k: [p.encode() for r in pieces if r.label == k for p in r.pieces] for k in (0, 1)}
     if not texts[0] or not texts[1]:
         return None
     model = CompressionClassifier(_dictionary(texts[1]), _dictionary(texts[0]))
-    rest = sample[to_calibrate] if sample.label[to_calibrate].nunique() == 2 else sample
-    encoded = [t.encode() for t in rest.text]
-    offsets = np.concatenate([[0], np.cumsum([len(b) for b in encoded])])
-    part = TextSlice(0, len(encoded), np.frombuffer(b"".join(encoded), np.uint8), offsets)
-    model.weights = _calibrate(model.sizes(part), rest.label.to_numpy(float))
+    for rest in (sample.where("calibrates"), sample):  # all of them where the third has but one label
+        found = np.array(measure_texts(rest, ["label"], "text", "good double, bad double, whole double",
+                                       lambda part: list(model.sizes(part).T.copy())).collect(), float).reshape(-1, 4)
+        if len(np.unique(found[:, 0])) == 2:
+            break
+    order = np.lexsort(found.T)  # sums, and so the weights, don't depend on the order of rows
+    model.weights = _calibrate(found[order, 1:], found[order, 0])
     return model
 
 

@@ -51,9 +51,9 @@ class Report(NamedTuple):
     n_symbols: np.ndarray
     n_dup_lines: np.ndarray
     n_repeat_words: np.ndarray
-    lost: np.ndarray
     base_failed: np.ndarray
     kept: np.ndarray
+    lost: np.ndarray
     line_start: np.ndarray
     line_end: np.ndarray
     line_text: np.ndarray
@@ -137,7 +137,7 @@ def inspect(part: TextSlice, limits: LineLimits = LineLimits()) -> Report:
     lost = per_text(line_chars * failed, line_text) / np.maximum(word_chars, 1)
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
     return Report(n_words, word_chars, _sums(_SYMBOL[data], offsets[:-1], offsets[1:]), n_dup_lines, n_repeat_words,
-                  lost, base_failed, ~base_failed & (lost <= MAX_LOST), line_start, line_end, line_text, failed)
+                  base_failed, ~base_failed & (lost <= MAX_LOST), lost, line_start, line_end, line_text, failed)
 
 
 _PHRASES = tuple(p.encode() for p in BOILERPLATE)
@@ -150,7 +150,7 @@ def judge_documents(documents: DataFrame, text: str = "text", keep: tuple[str, .
     characters in words that stand in failed lines.
     """
     fields = Report._fields[:8]
-    types = ("long",) * 5 + ("double", "boolean", "boolean")
+    types = ("long",) * 5 + ("boolean", "boolean", "double")
     return measure_texts(documents, keep, text, ", ".join(map(" ".join, zip(fields, types))),
                          lambda part: inspect(part)[:8])
 

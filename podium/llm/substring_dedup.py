@@ -322,7 +322,9 @@ def remove_repeats(documents: DataFrame, n_chars: str = "n_chars") -> DataFrame:
             rows = rows.set_column(at, n_chars, pa.compute.utf8_length(text).cast(rows.schema.field(at).type))
         return rows.filter(pa.array(keep))
 
-    return _rewrite(documents, replace, documents.schema)
+    wide = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
+    id_type = documents.schema["doc_id"].dataType
+    return _rewrite(wide, replace, wide.schema).withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def measure_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

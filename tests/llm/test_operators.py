@@ -17,6 +17,7 @@ from podium.llm import (decontamination, html_extraction, language_model, licens
                         quality_rules, simhash, substring_dedup, url_filters)
 from podium.llm.html_blocks import page_blocks
 from podium.llm.repeats import maximal_repeats
+from podium.llm.tables import is_local
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, part string, row string"
 
@@ -276,3 +277,55 @@ def test_mix_meets_its_goals(spark, nothing):
     drawn = Counter(r.source for r in mixing.mix_sources(rows, entropy=1.0).collect())
     assert abs(drawn["big"] - 1500) < 40 and abs(drawn["small"] - 1500) < 40
     assert mixing.mix_sources(nothing).count() == 0
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    """Trained on prose made up for the test; the names in the tests below are none that training uses."""
+    draw = random.Random(8)
+    words = ["river", "stone", "of", "the", "walks", "under", "moon", "quiet", "bank", "house", "we", "saw", "and", "night"]
+    text = lambda n: " ".join(draw.choice(words) for _ in range(n)).capitalize() + "."
+    return html_extraction.train_labeller(html_extraction.Texts([text(draw.randint(3, 90)) for _ in range(400)],
+                                                                [text(draw.randint(1, 12)) for _ in range(80)]))
+
+
+STORY = ["A night at the river", *["The river walks under a quiet moon and nobody minds the stones along its banks. It was late."] * 4]
+MENU = '<div class="qip"><ul><li><a href=/>Home</a></li><li><a href=/>News</a></li><li><a href=/>Shop</a></li></ul></div>'
+
+
+def story(name: str) -> str:
+    return f'{MENU}<div class="{name}"><h1>{STORY[0]}</h1>' + "".join(f"<p>{p}</p>" for p in STORY[1:]) + "</div>"
+
+
+@pytest.mark.parametrize("name", ["wp-block", "zork", "kite-field"])
+def test_article_in_an_unlisted_element_is_kept(labeller, name):
+    page = f"<html><body>{story(name)}<footer>&copy; 2024 The River Post</footer></body></html>"
+    assert html_extraction.main_texts(labeller, [page]) == ["\n".join(STORY)]
+
+
+def test_short_recipe_is_an_article(labeller):
+    page = ("<html><body><nav><a href=/>Home</a> <a href=/>Food</a></nav><article><h1>Pancakes</h1><ul><li>2 eggs</li><li>200 g flour"
+            "</li><li>Some milk</li></ul><p>Mix all and bake.</p></article><footer>&copy; us</footer></body></html>")
+    assert html_extraction.main_texts(labeller, [page]) == ["Pancakes\n2 eggs\n200 g flour\nSome milk\nMix all and bake."]
+
+
+def test_comments_under_an_unlisted_name_go(labeller):
+    # Made-up comments.
+    comments = "".join(f'<div class="glim"><span><a href=/u>{who}</a></span><p>{what}</p><div><a href=/r>Reply</a></div></div>'
+                       for who, what in (("anna", "I liked this story a lot, thanks."), ("bob77", "Not true, the river was dry."),
+                                         ("cy", "Well said")))
+    page = f'<html><body>{story("wib")}<div class="murp"><h3>3 voices</h3>{comments}</div></body></html>'
+    assert html_extraction.main_texts(labeller, [page]) == ["\n".join(STORY)]
+
+
+def test_repeated_passages_go_whatever_the_type_of_ids(spark):
+    shared = "this passage stands in both documents and is longer than fifty bytes by far"
+    rows = spark.createDataFrame([(1, f"first {shared}"), (2, f"second {shared} end")], "doc_id int, text string")
+    found = substring_dedup.remove_repeats(rows)
+    assert found.schema == rows.schema
+    assert {tuple(r) for r in found.collect()} == {(1, f"first {shared}"), (2, "second end")}
+
+
+def test_scratch_folders_serve_local_sessions_only():
+    assert is_local("local[8]") and is_local("local")
+    assert not is_local("local-cluster[2,1,1024]") and not is_local("spark://host:7077") and not is_local("yarn")
