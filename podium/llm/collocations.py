@@ -33,8 +33,8 @@ LEAST_COUNT = 30
 TOP_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
 #: Texts are worked on in slices of so many bytes, and groups hold the suffixes of about four times as many.
-SLICE_BYTES = 4 << 20
-GROUP_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
+GROUP_BYTES = 8 << 20
 
 #: Lower-cases A-Z and turns all that ends a piece (. , ; : ! ? and line ends) into a line feed.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -123,12 +123,17 @@ def _add_up(suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     return place, counts
 
 
+def _number_type(words: int) -> type:
+    """The type that numbers the words of a pack, from 1."""
+    return np.uint16 if words < 1 << 16 else np.int32
+
+
 def _route(texts: DataFrame, groups: int, common: dict[int, np.ndarray]) -> DataFrame:
     """Packs of distinct suffixes with their counts, each for one group.
 
     lang, routed_by (number of leading words) and route name the group. words
-    are the pack's words, one a line; suffixes numbers them from 1, as
-    MOST_WORDS rows of 32-bit integers; counts has one such integer for each.
+    are the pack's words, one a line; suffixes numbers them from 1, in
+    MOST_WORDS rows; counts has a 32-bit integer for each suffix.
     """
 
     def pack(found: Suffixes, names: list[str]) -> pa.RecordBatch:
@@ -152,7 +157,7 @@ def _route(texts: DataFrame, groups: int, common: dict[int, np.ndarray]) -> Data
             used = used[used != 0] - 1
             text = pick(lines, line[used], length[used])[:-1].tobytes().decode()
             packs.append((names[language[here[0]]], int(by[here[0]]), int(route[here[0]]), text,
-                          number.astype(np.int32).tobytes(), counts[here].astype(np.int32).tobytes()))
+                          number.astype(_number_type(len(used))).tobytes(), counts[here].astype(np.int32).tobytes()))
         columns = list(zip(*packs)) or [[]] * 6
         types = [pa.string(), pa.int32(), pa.int64(), pa.string(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -198,12 +203,11 @@ def _count_group(packs: pa.Table, least_count: int) -> pa.Table:
     """lang, phrase, size and count of the frequent phrases of a group."""
     lists = pc.split_pattern(packs["words"].combine_chunks(), "\n")
     vocabulary = lists.flatten().dictionary_encode()
-    code = np.concatenate([vocabulary.indices.to_numpy(), [-1]])
-    base, parts = lists.offsets.to_numpy(), []
-    for at, number in zip(base.tolist(), packs["suffixes"].to_pylist()):
-        number = np.frombuffer(number, np.int32).reshape(MOST_WORDS, -1)
-        parts.append(code[np.where(number > 0, number + (at - 1), -1)])
-    counts = np.concatenate([np.frombuffer(c, np.int32) for c in packs["counts"].to_pylist()])
+    indices, ends, parts = vocabulary.indices.to_numpy(), lists.offsets.to_numpy(), []
+    for a, b, number in zip(ends[:-1].tolist(), ends[1:].tolist(), packs["suffixes"]):
+        code = np.concatenate([np.full(1, -1, np.int32), indices[a:b]])
+        parts.append(code[np.frombuffer(number.as_buffer(), _number_type(b - a))].reshape(MOST_WORDS, -1))
+    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in packs["counts"]])
     routed_by = packs["routed_by"][0].as_py()
     # Prefixes shorter than what they were routed by have more suffixes elsewhere.
     least = [1 if k < routed_by else least_count for k in range(1, MOST_WORDS + 1)]
