@@ -262,7 +262,7 @@ def _some_words(words: Column, start: Column, count: Column) -> Column:
 
 
 def score_phrases(counts: PhraseCounts, inside_percent: int = 80) -> DataFrame:
-    """Score phrases of two words or more: lang, phrase, a, l, r, n and score.
+    """Score phrases of two words or more: lang, phrase, a, l, r and score.
 
     A phrase cut in two parts scores 2,000,000 a / (l + r), rounded down, from its
     count a and those of its parts; its worst cut counts, the first of equals.
@@ -286,14 +286,18 @@ def score_phrases(counts: PhraseCounts, inside_percent: int = 80) -> DataFrame:
               .groupBy("lang", "phrase").agg(F.max("count").alias("within")))
     return (scored.join(inside, ["lang", "phrase"], "left")
             .where(F.col("within").isNull() | (100 * F.col("within") < inside_percent * F.col("a")))
-            .join(counts.languages, "lang").select("lang", "phrase", "a", "l", "r", "n", "score"))
+            .select("lang", "phrase", "a", "l", "r", "score"))
 
 
 def top_collocations(documents: DataFrame, top: int = TOP_PHRASES) -> DataFrame:
-    """The phrases of each language with the best scores; ties go to the more frequent, then by bytes."""
+    """The phrases of each language with the best scores; ties go to the more frequent, then by bytes.
+
+    Tasks keep their own best before the phrases of a language meet.
+    """
+    counts = count_phrases(documents)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = score_phrases(count_phrases(documents)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    ranked = score_phrases(counts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.join(counts.languages, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def mine_document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
