@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs.current import current_inputs as _inputs, current_leaderboard, current_mart
-from podium.plans import (awards, countries, fact as fact_plans, factors, hosting, leaderboards, participation,
-                          reports, revisions, samples, sports, trends)
+from podium.plans import (awards, countries, fact as fact_plans, factors, gains, hosting, leaderboards, participation,
+                          reports, revisions, samples, sports, strength, trends)
 from podium.plans.inputs import StudyInputs
 
 
@@ -347,3 +347,11 @@ def host_effect_by_sport_offset(spark: SparkSession, source_dir: str) -> DataFra
 
 def medal_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.medal_streaks(_fact(spark, source_dir))
+
+
+def host_medal_gain_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gains.host_medal_gain_sources(_fact(spark, source_dir), current_mart(spark, source_dir))
+
+
+def country_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    return strength.country_strength(_fact(spark, source_dir))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs.current import current_inputs, current_mart
-from podium.plans import (fact as fact_plans, forecast, history, hosting, leaderboards, people, repair, reports,
-                          revisions, storage)
+from podium.plans import (fact as fact_plans, forecast, history, hosting, leaderboards, measurements, people, repair,
+                          reports, revisions, storage)
 from podium.plans.inputs import StudyInputs
 from podium.plans.study import run_study as run_whole_study
 from podium.sources import raw
@@ -172,3 +172,13 @@ def athletes_over_span(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, NAMESPACE)
     summaries = ws.save(people.athlete_summaries(current_inputs(spark, source_dir).fact), "athlete_summaries")
     return people.athletes_over_span(summaries)
+
+
+def fill_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the estimates, their errors beside those of the mean, and the fact with its gaps filled."""
+    ws = Workspace(spark, NAMESPACE)
+    fact = current_inputs(spark, source_dir).fact
+    estimates = ws.save(measurements.estimate_measurements(fact), "measurement_estimates")
+    ws.save(measurements.estimate_errors(estimates), "measurement_errors")
+    ws.save(measurements.fill_entries(fact, estimates), "filled_results")
+    return estimates
