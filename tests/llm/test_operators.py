@@ -12,6 +12,7 @@ from math import log10
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from podium.llm import (decontamination, html_extraction, language_model, licenses, mixing, quality_classifier,
                         quality_rules, simhash, substring_dedup, url_filters)
@@ -197,6 +198,19 @@ def test_language_model(documents, texts, nothing):
     assert language_model.score_texts(nothing, nothing).count() == 0
 
 
+def test_words_before_help_on_held_out_text(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    held_out, training = (table.where(f"coalesce(crc32(cast(doc_id as string)) % 7 = 2, false) = {x}") for x in ("true", "false"))
+    blind, one = (language_model.score_texts(held_out, training, updates=n).agg(F.sum("score"), F.sum("n_tokens")).first()
+                  for n in (0, 1))
+    assert one[1] == blind[1] and (one[0] - blind[0]) / one[1] > 0.05
+
+
+def test_buckets_grow_with_the_training_tokens():
+    sizes = [language_model.bucket_count(10 ** k) for k in range(14)]
+    assert sizes == sorted(sizes) and sizes[13] >= 30 * sizes[8] >= 30 * 30 * sizes[3]
+
+
 def test_quality_classifier_on_held_out_text(spark):
     draw = random.Random(3)
     good = lambda: " ".join(draw.choice(["river", "stone", "walks", "under", "moon", "quiet", "green"]) for _ in range(60))
