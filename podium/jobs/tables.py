@@ -108,11 +108,10 @@ def append_edition_results(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_medal_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the current decisions into the stored fact; list unmatched decisions."""
     ws = Workspace(spark, NAMESPACE)
-    i = StudyInputs.from_folder(spark, source_dir)
-    stored = storage.store_fact(ws, i.events, i.noc_regions)
+    i = current_inputs(spark, source_dir)
     decisions = ws.save(revisions.current_medal_decisions(i.medal_revisions), "current_medal_decisions")
-    ws.save(revisions.unmatched_decisions(stored, decisions), "unmatched_decisions")
-    revised = ws.save(revisions.apply_medal_revisions(stored, decisions), "revised_entries")
+    ws.save(revisions.unmatched_decisions(i.fact, decisions), "unmatched_decisions")
+    revised = ws.save(revisions.apply_medal_revisions(i.fact, decisions), "revised_entries")
     ws.save(storage.conform_to_fact(revised), "fact")  # without revision_id, so that later appends fit
     return revised
 
