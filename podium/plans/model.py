@@ -58,9 +58,9 @@ def medal_features(fact: DataFrame, hosts: DataFrame, score_from_year: int = SCO
     is checkpointed to the session's checkpoint folder. The fact is therefore
     read twice, once for that aggregate and once for the rows themselves,
     and the aggregate holds one row per group, not per entry. The lookups
-    built from it (one row per edition and event, country, event or sport)
-    are small next to the rows, so the wide rows are never
-    shuffled to attach them.
+    built from it have one row per edition and event, country, event or sport.
+    Spark broadcasts those that it knows to be small; to attach the field size
+    it usually shuffles the rows once.
     """
     rows = (flag_home(fact, hosts)
             .withColumn("label", F.coalesce(is_medal(), F.lit(False)).cast("double"))
