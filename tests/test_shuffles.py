@@ -56,3 +56,8 @@ def test_decisions_move_only_the_entries_they_name(fact, decisions):
     revised = revisions.apply_medal_revisions(fact, decisions)
     assert shuffled_bytes(revised) < 20 * ROWS
     assert revised.count() == ROWS - 1 and revised.where("revision_id = 2 and medal = 'Silver'").count() == 1
+
+
+def test_named_entries_move_alone(fact, decisions):
+    named = revisions.named_entries(fact, decisions)
+    assert shuffled_bytes(named) < 20 * ROWS and sorted(r.id for r in named.collect()) == [1, 2, 3]
