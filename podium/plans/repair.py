@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import event_type
+from podium.operators.matching import split_by_partner
 from podium.plans.fact import FACT_COLUMNS, with_fact
 
 #: Columns that lose blanks around their text.
@@ -42,8 +43,15 @@ def repair_entries(fact: DataFrame, sports: DataFrame) -> DataFrame:
 
 
 def merge_repeats(repaired: DataFrame) -> DataFrame:
-    """The distinct repaired rows, with ``copies``, the number of fact rows of each."""
-    return repaired.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """The distinct repaired rows, with ``copies``, the number of fact rows of each.
+
+    Hashes tell which rows may occur twice; only these are brought together in full.
+    """
+    rows = repaired.select(*FACT_COLUMNS, F.xxhash64(*FACT_COLUMNS).alias("row_hash"))
+    repeated = rows.groupBy("row_hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    repeats, single = split_by_partner(rows, repeated, ["row_hash"])
+    merged = repeats.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return merged.unionByName(single.select(*FACT_COLUMNS, F.lit(1).cast("long").alias("copies")))
 
 
 def count_repairs(repaired: DataFrame) -> DataFrame:

@@ -61,3 +61,9 @@ def test_decisions_move_only_the_entries_they_name(fact, decisions):
 def test_named_entries_move_alone(fact, decisions):
     named = revisions.named_entries(fact, decisions)
     assert shuffled_bytes(named) < 20 * ROWS and sorted(r.id for r in named.collect()) == [1, 2, 3]
+
+
+def test_single_rows_are_not_brought_together(fact):
+    merged = repair.merge_repeats(fact)
+    assert shuffled_bytes(merged) < 100 * ROWS
+    assert merged.count() == ROWS and [tuple(r) for r in merged.where("copies > 1").select("id", "copies").collect()] == [(ROWS - 1, 2)]
