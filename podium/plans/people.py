@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -76,8 +76,26 @@ def athletes_over_span(summaries: DataFrame, spans: DataFrame | None = None) ->
     spans has from_year and to_year; by default all pairs of years.
     """
     spans = all_spans(summaries) if spans is None else spans.select("from_year", "to_year").distinct()
-    years = spans.withColumn("year", F.explode(F.sequence("from_year", "to_year")))
-    return (summaries.join(years, "year")
-            .groupBy("country", "from_year", "to_year")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("athletes")).cast("double").alias("athletes_estimate"),
-                 F.sum("entries").alias("entries")))
+    starts = spans.groupBy("from_year").agg(F.collect_list("to_year").alias("ends"))
+    years = summaries.groupBy("country", "year").agg(F.hll_union_agg("athletes").alias("athletes"),
+                                                     F.sum("entries").alias("entries"))
+    held = years.groupBy("country").agg(F.array_sort(F.collect_list(F.struct("year", "athletes", "entries"))).alias("held"))
+    held = held.repartition(summaries.sparkSession.sparkContext.defaultParallelism, "country")  # few bytes, but much work
+
+    def add_year(sums: Column, year: Column) -> Column:
+        union = F.coalesce(F.hll_union(sums["athletes"], year["athletes"]), year["athletes"])
+        entries = sums["entries"] + year["entries"]
+        span = lambda athletes: F.array(F.struct(year["year"].alias("year"), F.hll_sketch_estimate(athletes).alias("athletes"),
+                                                 entries.alias("entries")))
+        return F.transform(F.array(union), lambda athletes: F.struct(  # names the union, so that it is made once
+            athletes.alias("athletes"), entries.alias("entries"), F.concat(sums["spans"], span(athletes)).alias("spans")))[0]
+
+    # A span that ends a year later needs one more union, not one for each of its years.
+    nothing = F.struct(F.lit(None).cast("binary").alias("athletes"), F.lit(0).cast("long").alias("entries"),
+                       F.array().cast("array<struct<year: int, athletes: bigint, entries: bigint>>").alias("spans"))
+    later = F.filter("held", lambda year: year["year"] >= F.col("from_year"))
+    answers = F.aggregate(later, nothing, add_year, lambda sums: F.transform("ends", lambda end: F.struct(
+        end.alias("to_year"), F.try_element_at(F.filter(sums["spans"], lambda span: span["year"] <= end), F.lit(-1)).alias("last"))))
+    return (held.join(F.broadcast(starts)).select("country", "from_year", F.inline(answers)).where(F.col("last").isNotNull())
+            .select("country", "from_year", "to_year", F.col("last.athletes").cast("double").alias("athletes_estimate"),
+                    F.col("last.entries").alias("entries")))

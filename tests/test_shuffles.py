@@ -67,3 +67,13 @@ def test_single_rows_are_not_brought_together(fact):
     merged = repair.merge_repeats(fact)
     assert shuffled_bytes(merged) < 100 * ROWS
     assert merged.count() == ROWS and [tuple(r) for r in merged.where("copies > 1").select("id", "copies").collect()] == [(ROWS - 1, 2)]
+
+
+def test_spans_share_the_summaries_of_their_years(spark):
+    # Made-up athletes, each at one edition: 40 years have 820 spans.
+    rows = entries(spark, [{"id": i, "games": f"{1900 + i % 40}", "year": 1900 + i % 40, "region": "Alder"} for i in range(4000)])
+    summaries = people.athlete_summaries(rows).localCheckpoint()
+    found = people.athletes_over_span(summaries)
+    held = summaries.selectExpr("sum(length(athletes))").first()[0]
+    assert shuffled_bytes(found) < 5 * held + 100_000
+    assert found.count() == 820 and found.where("entries != 100 * (to_year - from_year + 1)").count() == 0
