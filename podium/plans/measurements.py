@@ -41,7 +41,9 @@ def estimate_measurements(fact: DataFrame) -> DataFrame:
     no other row has the measurement, and never below 1. Entries without an id
     are left out; a missing sex or sport is a group of its own.
     """
-    rows = (fact.where(F.col("id").isNotNull()).groupBy("id", "games")
+    # Dealt by athlete once, for the rows of an edition and the sums over all editions.
+    rows = (fact.where(F.col("id").isNotNull()).select("id", "games", "year", "sex", "sport", *MEASUREMENTS)
+            .repartition("id").groupBy("id", "games")
             .agg(*[F.min(c).alias(c) for c in ("year", "sex", "sport", *MEASUREMENTS)]))
     totals = [f"{m}_{kind}" for m in MEASUREMENTS for kind in ("sum", "n")]
     sports = rows.groupBy(F.col("sex").alias("of_sex"), F.col("sport").alias("of_sport")).agg(
@@ -53,7 +55,7 @@ def estimate_measurements(fact: DataFrame) -> DataFrame:
     return (rows.select("*", *[F.sum(F.coalesce(_at_edition(m), F.lit(0))).over(athlete).alias(f"{m}_sum_athlete")
                                for m in MEASUREMENTS],
                         *[F.count(_at_edition(m)).over(athlete).alias(f"{m}_n_athlete") for m in MEASUREMENTS])
-            .join(sports, F.col("sex").eqNullSafe(F.col("of_sex")) & F.col("sport").eqNullSafe(F.col("of_sport")))
+            .join(F.broadcast(sports), F.col("sex").eqNullSafe(F.col("of_sex")) & F.col("sport").eqNullSafe(F.col("of_sport")))
             .select("id", "games", *MEASUREMENTS, *[_expected(m).alias(f"{m}_expected") for m in MEASUREMENTS]))
 
 
@@ -61,16 +63,19 @@ def fill_entries(fact: DataFrame, estimates: DataFrame) -> DataFrame:
     """The fact with missing measurements filled, and a flag for each that says whether it is an estimate.
 
     A value known from another entry of the athlete at the edition is no
-    estimate. Entries without an id keep their gaps.
+    estimate. Entries without an id keep their gaps. Only entries with a gap
+    look up their estimates.
     """
+    gaps = F.col("id").isNotNull() & F.greatest(*[F.col(m).isNull() for m in MEASUREMENTS])
     found = estimates.select(F.col("id").alias("of_id"), F.col("games").alias("of_games"),
                              *[F.col(m).alias(f"{m}_known") for m in MEASUREMENTS],
                              *[F.round(f"{m}_expected").cast("int").alias(f"{m}_expected") for m in MEASUREMENTS])
-    joined = fact.join(found, (F.col("id") == F.col("of_id")) & (F.col("games") == F.col("of_games")), "left")
+    joined = fact.where(gaps).join(found, (F.col("id") == F.col("of_id")) & (F.col("games") == F.col("of_games")), "left")
     filled = {m: F.coalesce(m, f"{m}_known", f"{m}_expected").alias(m) for m in MEASUREMENTS}
     flags = [(F.coalesce(m, f"{m}_known").isNull() & F.col(f"{m}_expected").isNotNull()).alias(f"{m}_estimated")
              for m in MEASUREMENTS]
-    return joined.select(*[filled.get(c, F.col(c)) for c in fact.columns], *flags)
+    return (joined.select(*[filled.get(c, F.col(c)) for c in fact.columns], *flags)
+            .unionByName(fact.where(~gaps).select("*", *[F.lit(False).alias(f"{m}_estimated") for m in MEASUREMENTS])))
 
 
 def estimate_errors(estimates: DataFrame) -> DataFrame:

@@ -69,6 +69,15 @@ def test_single_rows_are_not_brought_together(fact):
     assert merged.count() == ROWS and [tuple(r) for r in merged.where("copies > 1").select("id", "copies").collect()] == [(ROWS - 1, 2)]
 
 
+def test_complete_entries_need_no_estimate(spark, fact):
+    estimates = spark.createDataFrame([(0, "2000 Summer", 20, 180, None, 21.0, 181.0, 79.0)],
+                                      "id int, games string, age int, height int, weight int, "
+                                      "age_expected double, height_expected double, weight_expected double")
+    filled = measurements.fill_entries(fact, estimates)
+    assert shuffled_bytes(filled) < 20 * ROWS and filled.count() == ROWS + 1
+    assert filled.where("weight_estimated").select("id", "weight").collect() == [(0, 79)]
+
+
 def test_spans_share_the_summaries_of_their_years(spark):
     # Made-up athletes, each at one edition: 40 years have 820 spans.
     rows = entries(spark, [{"id": i, "games": f"{1900 + i % 40}", "year": 1900 + i % 40, "region": "Alder"} for i in range(4000)])
