@@ -35,7 +35,12 @@ def country_means(fact: DataFrame, athlete_rows: Column | None = None,
                    .agg(F.count_distinct(F.when(a_cond, F.col("id"))).alias("athletes"),
                         F.count_if(a_cond).alias("athlete_rows"),
                         F.count_if(m_cond).alias("medals")))
-    return (per_edition.groupBy("region")
+    return edition_means(per_edition)
+
+
+def edition_means(per_edition: DataFrame) -> DataFrame:
+    """:func:`country_means` from athletes, athlete_rows and medals per country and edition."""
+    return (per_edition.where(F.col("region").isNotNull()).groupBy("region")
             .agg(round2(F.avg(F.when(F.col("athlete_rows") > 0, F.col("athletes")))).alias("athletes_avg"),
                  round2(F.avg(nullif_zero("medals"))).alias("medals_avg"))
             .where(F.col("athletes_avg").isNotNull() & F.col("medals_avg").isNotNull())

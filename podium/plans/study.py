@@ -68,16 +68,23 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
         ws, raw.table_path(source_dir, "host_games", fmt), fmt))
     fact = _step("build_fact", lambda: storage.store_fact(ws, events, noc, overrides))
     hosts = _step("hosts", lambda: host_games.select("game", "host_country"))
-    top_a = _step("top5_athletes", lambda: ws.save(leaderboards.top5_athletes(fact, hosts), "top5_athletes"))
-    top_m = _step("top5_medals", lambda: ws.save(leaderboards.top5_medals(fact, hosts), "top5_medals"))
+    # What countries did at each edition is counted once, for all results that need no more than that.
+    editions_of = _step("country_editions", lambda: ws.save(leaderboards.country_editions(fact), "country_editions"))
+    top_a = _step("top5_athletes", lambda: ws.save(
+        leaderboards.rank_countries(editions_of, hosts, "athletes"), "top5_athletes"))
+    top_m = _step("top5_medals", lambda: ws.save(
+        leaderboards.rank_countries(editions_of.where("medals > 0"), hosts, "medals"), "top5_medals"))
+    known = editions_of.where("region is not null")
+    means = _step("hosting_means", lambda: hosting.arm_means(hosting.edition_arms(known, hosts)))
+    averages = _step("country_averages", lambda: countries.edition_means(known.withColumnRenamed("entries", "athlete_rows")))
 
     views = {
         "athletes_mixed_events": lambda: participation.mixed_athletes(fact),
         "medals_mixed_events": lambda: participation.mixed_medals(fact),
         "gold_medals_mixed_events": lambda: participation.mixed_gold_medals(fact),
         "score_mixed_events": lambda: participation.mixed_score(fact),
-        "athletes_avg_comparison": lambda: hosting.hosting_impact_athletes(fact, hosts),
-        "medals_avg_comparison": lambda: hosting.hosting_impact_medals(fact, hosts),
+        "athletes_avg_comparison": lambda: hosting.athletes_impact(means),
+        "medals_avg_comparison": lambda: hosting.medals_impact(means),
     }
     for name, make in views.items():
         _step(name, lambda make=make, name=name: replace_view(make(), name))
@@ -111,12 +118,12 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
         "host_top5_medals_by_country": lambda: leaderboards.host_top5_medals_by_country(top_m),
         "hosting_impact_medals": lambda: spark.table("medals_avg_comparison"),
         "hosting_impact_medals_stats": lambda: hosting.impact_stats(spark.table("medals_avg_comparison")),
-        "hosting_impact_side_by_side": lambda: hosting.hosting_impact_side_by_side(fact, hosts),
-        "hosting_averages_side_by_side": lambda: hosting.hosting_averages_side_by_side(fact, hosts),
-        "hosting_correlation": lambda: hosting.hosting_correlation(fact, hosts),
-        "hosting_ab_totals": lambda: hosting.hosting_ab_totals(fact, hosts),
-        "country_averages": lambda: countries.country_averages(fact),
-        "country_correlation": lambda: countries.country_correlation(fact),
+        "hosting_impact_side_by_side": lambda: hosting.impacts_side_by_side(means),
+        "hosting_averages_side_by_side": lambda: hosting.averages_side_by_side(means),
+        "hosting_correlation": lambda: hosting.averages_correlation(hosting.averages_side_by_side(means)),
+        "hosting_ab_totals": lambda: hosting.averages_totals(hosting.averages_side_by_side(means)),
+        "country_averages": lambda: averages,
+        "country_correlation": lambda: countries.correlation_of_means(averages),
         "country_averages_individual": lambda: countries.country_averages_individual(fact),
         "country_correlation_individual": lambda: countries.country_correlation_individual(fact),
         "sport_medal_ratio": lambda: sports.sport_medal_ratio(fact),

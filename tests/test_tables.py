@@ -102,7 +102,9 @@ def test_run_study_counts_match_single_queries(spark, sf0001):
 
 def test_study_stores_what_single_queries_give(spark, sf0001):
     tables.run_study(spark, sf0001)
-    for name in ("hosting_correlation", "country_averages", "athletes_by_sex"):
+    assert not spark.table("podium.country_editions").isEmpty()  # counted once for most of these
+    for name in ("hosting_correlation", "hosting_ab_totals", "hosting_impact_medals", "country_averages", "country_correlation",
+                 "host_top5_medals_by_country", "athletes_by_sex"):
         assert bag(spark.table(f"podium.result_{name}").collect()) == bag(getattr(analyses, name)(spark, sf0001).collect())
 
 
