@@ -77,9 +77,9 @@ def athletes_over_span(summaries: DataFrame, spans: DataFrame | None = None) ->
     """
     spans = all_spans(summaries) if spans is None else spans.select("from_year", "to_year").distinct()
     starts = spans.groupBy("from_year").agg(F.collect_list("to_year").alias("ends"))
-    years = summaries.groupBy("country", "year").agg(F.hll_union_agg("athletes").alias("athletes"),
-                                                     F.sum("entries").alias("entries"))
-    held = years.groupBy("country").agg(F.array_sort(F.collect_list(F.struct("year", "athletes", "entries"))).alias("held"))
+    # In order, since an estimate depends a little on the order of its unions.
+    held = summaries.groupBy("country").agg(
+        F.array_sort(F.collect_list(F.struct("year", "games", "athletes", "entries"))).alias("held"))
     held = held.repartition(summaries.sparkSession.sparkContext.defaultParallelism, "country")  # few bytes, but much work
 
     def add_year(sums: Column, year: Column) -> Column:
