@@ -1,15 +1,17 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 The chance of a word is the chance of its class, given the words before it,
-times its chance within the class. Classes group words by their ending. The
-class softmax adds up weights of hashed features: the word before, the two
-before, and skips to the second and third word before. Within a class, a
+times its chance within the class. Classes group words by their ending; they are
+the leaves of a binary tree, and the chance of a class is that of all turns on
+the way to it. Each turn adds up weights of hashed features: the word before, the
+two before, and skips to the second and third word before. Within a class, a
 softmax over all its words has one weight each, the log of the word's count.
 
-Class weights are trained by gradient updates: every task sums, over its
-documents, how often features met classes and how often the model expected them
-to; the sums are added up and the weights move by the log of their ratio. Counts
-and gradients come from all training documents.
+The weights start from how often features met turns, and are then trained until
+the likelihood of the training texts settles. For each update, every task sums
+over its documents how often the model expects features to meet turns; where that
+differs from what was met, the weights move. Counts and gradients come from all
+training documents.
 
 The number of buckets grows with the cube root of the training tokens. A model
 of 10^8 tokens takes 17 MB and one of 10^13 tokens about 500 MB, so every task
@@ -19,7 +21,7 @@ can hold it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +33,20 @@ from podium.llm.batches import HashLookup, SpanHasher, TextSlice, find_words, lo
 from podium.llm.quality_classifier import id_remainder
 from podium.llm.tables import checkpoint_dir, read_table
 
-CLASSES = 32
+DEPTH = 5
+CLASSES = 1 << DEPTH
 FEATURES = 4
 ENDING_BYTES = 2
 #: Buckets of a feature for the cube root of the training tokens.
 BUCKET_RATE = 64
+#: Weights start at this part of the log odds that their feature met, smoothed by so many turns.
+START = 0.5
 SMOOTHING = 30.0
-RATE = 0.5
-BATCH_TOKENS = 4096
+#: Strength of the pull of all weights towards zero.
+PENALTY = 10.0
+#: Training ends when an update gains less likelihood than this, in log10 a token.
+SETTLED = 0.0005
+BATCH_TOKENS = 8192
 #: Most frequent tokens whose counts go to every task; counts of all others are joined.
 FREQUENT = 100_000
 
@@ -86,106 +94,157 @@ def token_features(tokens: Tokens, buckets: int) -> np.ndarray:
     return np.stack([(k >> np.uint64(20)) % np.uint64(buckets) for k in (before[0], pair, before[1], before[2])]).astype(np.int32)
 
 
+def tree_path(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes from the root (node 1) to each class, and the turn at each: 1 is right, to node 2n + 1."""
+    below = np.arange(DEPTH, 0, -1)[:, None]
+    return (classes | CLASSES) >> below, classes >> (below - 1) & 1
+
+
+def node_counts(of_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each node was reached, and left to the right, from the counts of classes (the last axis)."""
+    tree = np.concatenate([np.zeros_like(of_class), of_class], axis=-1)
+    for node in range(CLASSES - 1, 0, -1):
+        tree[..., node] = tree[..., 2 * node] + tree[..., 2 * node + 1]
+    right = tree[..., 1::2].copy()
+    right[..., 0] = 0  # there is no node 0
+    return tree[..., :CLASSES], right
+
+
 @dataclass
 class ClassModel:
-    """Class softmax: log prior of each class and weights by feature, bucket and class."""
+    """Log odds of a right turn at each node, and what features add: weights by feature, then bucket and node."""
 
-    prior: np.ndarray
+    odds: np.ndarray
     buckets: int
     weights: np.ndarray | None = None
 
-    def chances(self, features: np.ndarray) -> np.ndarray:
-        scores = self.weights[0][features[0]]
-        for k in range(1, FEATURES):
-            scores += self.weights[k][features[k]]
-        scores += self.prior
-        scores -= scores.max(axis=1, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
-        return scores
+    def log_odds(self, node: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+        total = self.odds[node]
+        for weights, place in zip(() if self.weights is None else self.weights, places):
+            total += weights.take(place)
+        return total
+
+    def steps(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """Nodes and turns on the way to the tokens' classes, and the places of their weights, some tokens at a time."""
+        features, classes = token_features(tokens, self.buckets), token_classes(tokens.key)
+        for a in range(0, len(classes), BATCH_TOKENS):
+            own = slice(a, a + BATCH_TOKENS)
+            node, turn = tree_path(classes[own])
+            yield own, node, turn, [f[own] * np.int64(CLASSES) + node for f in features]
 
     def log_chance(self, tokens: Tokens) -> np.ndarray:
         """log10 of the chance of every token's class."""
-        wanted = token_classes(tokens.key)
+        result = np.empty(len(tokens.key))
+        for own, node, turn, places in self.steps(tokens):
+            against = np.where(turn, np.float32(-1), np.float32(1)) * self.log_odds(node, places)
+            result[own] = (1 + np.exp(np.minimum(against, 80))).prod(axis=0, dtype=float)
+        return -np.log10(result)
+
+    def add_sums(self, sums: np.ndarray, tokens: Tokens) -> None:
+        """Add how often features met classes or, once there are weights, how often the model expects them to meet right turns."""
         if self.weights is None:
-            return self.prior[wanted] / np.log(10)
-        features, result = token_features(tokens, self.buckets), np.empty(len(wanted))
-        for a in range(0, len(wanted), BATCH_TOKENS):
-            own = slice(a, a + BATCH_TOKENS)
-            chances = self.chances(features[:, own])
-            result[own] = chances[np.arange(len(chances)), wanted[own]]
-        return np.log10(np.maximum(result, 1e-30))
+            for total, feature in zip(sums, token_features(tokens, self.buckets)):
+                np.add.at(total, feature * np.int64(CLASSES) + token_classes(tokens.key), 1.0)
+            return
+        for _, node, _, places in self.steps(tokens):
+            expected = (1 / (1 + np.exp(np.minimum(-self.log_odds(node, places), 80)))).astype(float).reshape(-1)
+            for total, place in zip(sums, places):
+                np.add.at(total, place.reshape(-1), expected)
+
+
+def tokenize(documents: DataFrame) -> DataFrame:
+    """keys of every text: those of its tokens, eight bytes each."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                n, tokens = part.last - part.first, read_tokens(part)
+                offsets = (8 * np.searchsorted(tokens.text, np.arange(n + 1))).astype(np.int32)
+                keys = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(tokens.key)])
+                yield pa.RecordBatch.from_arrays([keys], ["keys"])
 
-    def no_sums(self) -> np.ndarray:
-        """Zeros by feature, bucket and class: for what was met and, once there are weights, what was expected."""
-        return np.zeros((1 if self.weights is None else 2, FEATURES, self.buckets, CLASSES), np.float32)
+    return documents.select("text").mapInArrow(read, "keys binary")
 
-    def add_sums(self, sums: np.ndarray, tokens: Tokens) -> None:
-        """Add how often features met classes in the tokens, and how often the model expected it."""
-        features, wanted = token_features(tokens, self.buckets), token_classes(tokens.key)
-        for k in range(FEATURES):
-            np.add.at(sums[0, k].reshape(-1), features[k] * np.int64(CLASSES) + wanted, np.float32(1))
-        for a in range(0, len(wanted) if len(sums) > 1 else 0, BATCH_TOKENS):
-            chances = self.chances(features[:, a:a + BATCH_TOKENS])
-            for k in range(FEATURES):
-                order = np.argsort(features[k, a:a + BATCH_TOKENS], kind="stable")
-                bucket = features[k, a:a + BATCH_TOKENS][order]
-                first = np.flatnonzero(np.diff(bucket, prepend=-1))
-                sums[1, k, bucket[first]] += np.add.reduceat(chances[order], first)
-
-    def updated(self, sums: np.ndarray) -> ClassModel:
-        prior = np.exp(self.prior).astype(np.float32)
-        # Without weights, every token expects the prior.
-        expected = sums[1] if len(sums) > 1 else sums[0].sum(axis=2, keepdims=True) * prior
-        step = np.float32(RATE) * np.log((sums[0] + SMOOTHING * prior) / (expected + SMOOTHING * prior))
-        return ClassModel(self.prior, self.buckets, step if self.weights is None else self.weights + step)
-
-
-def count_tokens(documents: DataFrame) -> DataFrame:
-    """token (its key) and n of every token in the texts."""
+
+def stored_tokens(part: TextSlice) -> Tokens:
+    """The tokens of texts whose keys these are."""
+    n = np.diff(part.offsets) // 8
+    return Tokens(part.data.view(np.uint64), np.repeat(np.arange(len(n)), n))
+
+
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """token (its key) and n of every token in tokenized texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [read_tokens(part).key for part in text_slices(batch.column(0))]
+            keys = [stored_tokens(part).key for part in text_slices(batch.column(0))]
             if keys:
                 token, n = np.unique(np.concatenate(keys), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
 
-    return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def gradient_sums(documents: DataFrame, model: ClassModel) -> np.ndarray:
-    """What was met and expected, summed over all documents; as large as the model, whatever the input's size."""
-    blocks = 64
+def feature_sums(texts: DataFrame, model: ClassModel, tasks: int) -> np.ndarray:
+    """The model's sums over all tokenized texts, made by so many tasks; as large as the model, whatever the input's size."""
+    blocks, size = 64, (FEATURES, model.buckets * CLASSES)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, task = model.no_sums(), 0
+        total = np.zeros(size)
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                tokens = read_tokens(part)
-                model.add_sums(total, tokens)
-                task ^= int(tokens.key[0])
-        if task:
-            for block, sums in enumerate(np.split(total.reshape(-1), blocks)):
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([task % 61]), pa.array([sums.tobytes()], pa.binary())],
-                                                 ["block", "lane", "sums"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(model.no_sums().size // blocks)
-        for sums in table["sums"]:
-            total += np.frombuffer(sums.as_buffer(), np.float32)
-        return table.slice(0, 1).set_column(2, "sums", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
-
-    schema = "block long, lane long, sums binary"
-    sums = documents.select("text").mapInArrow(measure, schema)
-    for keys in (["block", "lane"], ["block"]):  # in two steps, so that no task adds up the sums of all others
-        sums = sums.groupBy(*keys).applyInArrow(add, schema)
-    total = model.no_sums()
+                model.add_sums(total, stored_tokens(part))
+        for block, sums in enumerate(np.split(total.astype(np.float32).reshape(-1), blocks)):
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sums.tobytes()], pa.binary())], ["block", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for block, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[block] = totals.get(block, 0.0) + np.frombuffer(sums.as_buffer(), np.float32).astype(float)
+        for block, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.astype(np.float32).tobytes()], pa.binary())],
+                                             ["block", "sums"])
+
+    schema, total = "block long, sums binary", np.zeros(size, np.float32)
     parts = total.reshape(blocks, -1)
-    for row in sums.collect():
+    for row in texts.coalesce(tasks).mapInArrow(measure, schema).repartition("block").mapInArrow(add, schema).collect():
         parts[row.block] = np.frombuffer(row.sums, np.float32)
     return total
 
 
+def train_classes(training: DataFrame, of_class: np.ndarray, updates: int | None = None) -> ClassModel:
+    """Fit the class model to tokenized texts; of_class counts the tokens of each class.
+
+    Each weight moves by its gradient over the number of turns it took part in.
+    A turn's likelihood has a curvature of a quarter at most and adds up four
+    weights, so such steps never overshoot; Nesterov's momentum makes few enough.
+    """
+    tokens = int(of_class.sum())
+    reached, right = node_counts(of_class + 1)
+    share = np.divide(right, reached, out=np.full(CLASSES, 0.5), where=reached > 0).astype(np.float32)
+    model = ClassModel(np.log(share / (1 - share)), bucket_count(tokens))
+    if updates == 0:
+        return model
+    # Every task writes sums as large as the model, so it should read more than that.
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, tokens // (4 * FEATURES * model.buckets * CLASSES))
+    reached, right = node_counts(feature_sums(training, model, tasks).reshape(FEATURES, model.buckets, CLASSES))
+    weights = np.log((right + SMOOTHING * share) / (reached - right + SMOOTHING * (1 - share)))
+    weights -= model.odds
+    weights *= START
+    reached, right, weights = (x.reshape(FEATURES, -1) for x in (reached + PENALTY, right, weights))
+
+    ahead, pace, done = weights, 1.0, 1
+    while done != updates:
+        gradient = right - feature_sums(training, replace(model, weights=ahead), tasks)
+        gradient -= PENALTY * ahead
+        step = gradient / reached
+        before, weights = weights, ahead + step
+        if np.vdot(gradient, step) / 2 <= SETTLED * np.log(10) * tokens:
+            break
+        last, pace = pace, (1 + (1 + 4 * pace ** 2) ** 0.5) / 2
+        ahead, done = weights + (last - 1) / pace * (weights - before), done + 1
+    return replace(model, weights=weights)
+
+
 def _most_frequent(counts: DataFrame) -> DataFrame:
     """The tokens above a certain count: at most FREQUENT, whatever the size of the vocabulary."""
     size = F.floor(8 * F.log2("n"))
@@ -199,26 +258,26 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(size >= F.lit(least))
 
 
-def score_texts(documents: DataFrame, training: DataFrame, updates: int = 1) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, updates: int | None = None) -> DataFrame:
     """Score every text by a model of the training texts.
 
     Returns doc_id, n_tokens (words and the end), n_known (tokens that training
     has), train_tokens, base_score and score (log10 chance of the text: by
     smoothed counts, and by the model). Null texts count as empty: they have
     an end only. Each row gives a row. Without training texts all tokens are
-    unknown. ``updates`` is the number of gradient updates; without any, the
-    model knows how common classes are, but nothing of the words before.
+    unknown. The model is trained until its likelihood settles, unless
+    ``updates`` ends that sooner; after 0 it knows how common classes are, but
+    nothing of the words before.
     """
     checkpoint_dir(documents.sparkSession)
+    training = tokenize(training).checkpoint()  # every update reads it
     counts = count_tokens(training).checkpoint()
     in_class = F.col("token").bitwiseAND(F.lit(CLASSES - 1))
     known, of_class = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in counts.groupBy(in_class.alias("class")).agg(F.count("*").alias("v"), F.sum("n").alias("n")).collect():
         known[row["class"]], of_class[row["class"]] = row["v"], row["n"]
     total, distinct = int(of_class.sum()), int(known.sum())
-    model = ClassModel(np.log((of_class + 1) / (total + CLASSES)), bucket_count(total))
-    for _ in range(updates):
-        model = model.updated(gradient_sums(training, model))
+    model = train_classes(training, of_class, updates)
 
     frequent = np.array([tuple(r) for r in _most_frequent(counts).collect()], np.int64).reshape(-1, 2)
     keys = frequent[:, 0].view(np.uint64) if len(frequent) else np.zeros(0, np.uint64)

@@ -206,6 +206,24 @@ def test_words_before_help_on_held_out_text(spark, data_root):
     assert one[1] == blind[1] and (one[0] - blind[0]) / one[1] > 0.05
 
 
+def test_training_lasts_until_the_likelihood_settles(spark, data_root, monkeypatch):
+    texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    mean = lambda updates: language_model.score_texts(texts, texts, updates).agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    one, trained = mean(1), mean(None)
+    monkeypatch.setattr(language_model, "SETTLED", -1)  # so that all updates are made
+    assert trained - one > 0.02 and abs(mean(15) - trained) < 0.004
+
+
+def test_chances_of_all_classes_add_up_to_one():
+    draw = np.random.default_rng(4)
+    weights = draw.normal(size=(language_model.FEATURES, 64 * language_model.CLASSES)).astype(np.float32)
+    model = language_model.ClassModel(draw.normal(size=language_model.CLASSES).astype(np.float32), 64, weights)
+    before = draw.integers(1 << 40, 1 << 60, 3).astype(np.uint64)
+    ends = [np.append(before, np.uint64(7 << 30 | c)) for c in range(language_model.CLASSES)]
+    chances = [10 ** model.log_chance(language_model.Tokens(keys, np.zeros(4, int)))[-1] for keys in ends]
+    assert abs(sum(chances) - 1) < 1e-5 and max(chances) < 1
+
+
 def test_buckets_grow_with_the_training_tokens():
     sizes = [language_model.bucket_count(10 ** k) for k in range(14)]
     assert sizes == sorted(sizes) and sizes[13] >= 30 * sizes[8] >= 30 * 30 * sizes[3]
