run_study counts individual events, sports and samples once

Symptom: run_study scanned the stored fact again for nearly every result, also where several results need the same counts.
Evidence: over 5.1 million entries it read 80.9 million rows and shuffled 395 MB in 130 CPU seconds; its final plans held 120 exchanges. Reports on individual events, sports, mixed events and sample editions each made their own pass.
Fix: store the counts of individual events per country and edition, the counts per sport and edition, the hosting means and the few mixed entries once, and let the reports start from these. A report that is run alone still reads the fact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2558 -> 1776 s, shuffle 4.07 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.40 GB, longest task 56 -> 43 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8446 -> 7831 s, shuffle 24.23 -> 18.48 GB, spill 0.00 -> 0.00 GB, read 29.14 -> 20.15 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2310 -> 1959 s, shuffle 4.15 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.40 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -11,31 +11,64 @@ leave both means unchanged, so no such pairing is built.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import (TEAM_SPORTS, TEAM_SPORTS_WITH_CRICKET, is_individual, is_medal,
                                       nullif_zero, round2, safe_corr)
 
 
-def country_means(fact: DataFrame, athlete_rows: Column | None = None,
-                  medal_rows: Column | None = None) -> DataFrame:
+def country_means(fact: DataFrame, athlete_exclude: Iterable[str] | None = None,
+                  medal_exclude: Iterable[str] | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Per non-NULL country: mean athletes per edition over editions with an
     athlete row, and mean medal rows over editions with a medal row.
 
-    ``athlete_rows`` and ``medal_rows`` restrict which entries count for each
-    measure (all rows and all medal rows by default). Countries need both a
-    qualifying athlete row and a qualifying medal row.
+    All rows count, unless lists of team sports are given: then only entries of
+    individual events do, and each measure has its own list. ``counted`` holds
+    the rows of :func:`individual_editions` for these lists, where they are
+    stored. Countries need both a qualifying athlete row and a qualifying medal
+    row.
     """
-    a_cond = athlete_rows if athlete_rows is not None else F.lit(True)
-    m_cond = is_medal() & medal_rows if medal_rows is not None else is_medal()
-    per_edition = (fact.where(F.col("region").isNotNull())
-                   .groupBy("region", "games")
-                   .agg(F.count_distinct(F.when(a_cond, F.col("id"))).alias("athletes"),
-                        F.count_if(a_cond).alias("athlete_rows"),
-                        F.count_if(m_cond).alias("medals")))
-    return edition_means(per_edition)
+    if athlete_exclude is None and medal_exclude is None:
+        return edition_means(fact.where(F.col("region").isNotNull())
+                             .groupBy("region", "games")
+                             .agg(F.count_distinct("id").alias("athletes"), F.count(F.lit(1)).alias("athlete_rows"),
+                                  F.count_if(is_medal()).alias("medals")))
+    lists = _in_order(athlete_exclude, medal_exclude)
+    a, m = lists.index(tuple(athlete_exclude)), lists.index(tuple(medal_exclude))
+    counted = individual_editions(fact, lists) if counted is None else counted
+    return edition_means(counted.select("region", F.col(f"athletes_{a}").alias("athletes"),
+                                        F.col(f"athlete_rows_{a}").alias("athlete_rows"),
+                                        F.col(f"medals_{m}").alias("medals")))
+
+
+def _in_order(*lists: Iterable[str]) -> list[tuple[str, ...]]:
+    """The different lists, in an order that doesn't depend on which measure each is for."""
+    return sorted({tuple(sports) for sports in lists})
+
+
+def individual_editions(fact: DataFrame,
+                        lists: Iterable[Iterable[str]] = (TEAM_SPORTS, TEAM_SPORTS_WITH_CRICKET)) -> DataFrame:
+    """Per country and edition, what counts in individual events under each list of team sports.
+
+    ``athletes_0``, ``athlete_rows_0`` and ``medals_0`` belong to the first list
+    in sorted order, and so on. The rows of an athlete are added up first, so
+    that all lists share one pass over the fact and one shuffle.
+    """
+    counts = [is_individual(team_sports=sports) for sports in _in_order(*lists)]
+    which = range(len(counts))
+    per_athlete = (fact.where(F.col("region").isNotNull() & reduce(or_, counts))
+                   .select("region", "games", "id", is_medal().alias("won"), *[c.alias(f"counts_{i}") for i, c in enumerate(counts)])
+                   .groupBy("region", "games", "id")
+                   .agg(*[F.count_if(f"counts_{i}").alias(f"rows_{i}") for i in which],
+                        *[F.count_if(F.col("won") & F.col(f"counts_{i}")).alias(f"medals_{i}") for i in which]))
+    return (per_athlete.groupBy("region", "games")
+            .agg(*[F.count(F.when(F.col(f"rows_{i}") > 0, F.col("id"))).alias(f"athletes_{i}") for i in which],
+                 *[F.sum(f"rows_{i}").alias(f"athlete_rows_{i}") for i in which],
+                 *[F.sum(f"medals_{i}").alias(f"medals_{i}") for i in which]))
 
 
 def edition_means(per_edition: DataFrame) -> DataFrame:
@@ -54,15 +87,16 @@ def country_averages(fact: DataFrame) -> DataFrame:
 
 
 def country_averages_individual(fact: DataFrame, athlete_exclude: Iterable[str] = TEAM_SPORTS,
-                                medal_exclude: Iterable[str] = TEAM_SPORTS_WITH_CRICKET) -> DataFrame:
+                                medal_exclude: Iterable[str] = TEAM_SPORTS_WITH_CRICKET,
+                                counted: DataFrame | None = None) -> DataFrame:
     """:func:`country_averages` over individual events only.
 
     An individual entry's lower-cased event does not end in ``team`` and its
     sport is not excluded; athletes and medals each have their own exclusion
-    list. NULL event or sport never qualifies.
+    list. NULL event or sport never qualifies. ``counted`` is as in
+    :func:`country_means`.
     """
-    return country_means(fact, is_individual(team_sports=athlete_exclude),
-                         is_individual(team_sports=medal_exclude))
+    return country_means(fact, athlete_exclude, medal_exclude, counted)
 
 
 def correlation_of_means(means: DataFrame) -> DataFrame:
@@ -74,9 +108,9 @@ def country_correlation(fact: DataFrame) -> DataFrame:
     return correlation_of_means(country_averages(fact))
 
 
-def country_correlation_individual(fact: DataFrame) -> DataFrame:
+def country_correlation_individual(fact: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Correlation of the individual-event country means with the team-sport
     lists swapped: athletes exclude the list with Cricket, medals the one
     without. This reproduces the published figure, which used that pairing."""
     return correlation_of_means(country_averages_individual(
-        fact, athlete_exclude=TEAM_SPORTS_WITH_CRICKET, medal_exclude=TEAM_SPORTS))
+        fact, athlete_exclude=TEAM_SPORTS_WITH_CRICKET, medal_exclude=TEAM_SPORTS, counted=counted))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import is_medal
@@ -26,31 +26,50 @@ def _in_countries(fact: DataFrame, countries: DataFrame | Sequence[str]) -> Data
     return fact.where(F.col("region").isin(*countries))
 
 
-def sample_medals(fact: DataFrame, editions: Sequence[str] = SAMPLE_EDITIONS) -> DataFrame:
-    """Medal rows per country and sample edition, most first."""
-    return (fact.where(is_medal() & F.col("games").isin(*editions))
-            .groupBy("region", "games").agg(F.count(F.lit(1)).alias("medals"))
+def _entries(fact: DataFrame, editions: Sequence[str], counted: DataFrame | None) -> tuple[DataFrame, Column]:
+    """Rows of the sample editions, and the aggregate that gives the number of entries in them."""
+    chosen = F.col("games").isin(*editions)
+    return (fact.where(chosen), F.count(F.lit(1))) if counted is None else (counted.where(chosen), F.sum("entries"))
+
+
+def _medal_rows(fact: DataFrame, editions: Sequence[str], counted: DataFrame | None) -> tuple[DataFrame, Column]:
+    """As :func:`_entries`, for entries with a medal."""
+    chosen = F.col("games").isin(*editions)
+    if counted is None:
+        return fact.where(is_medal() & chosen), F.count(F.lit(1))
+    return counted.where(chosen & (F.col("medals") > 0)), F.sum("medals")
+
+
+def sample_medals(fact: DataFrame, editions: Sequence[str] = SAMPLE_EDITIONS,
+                  counted: DataFrame | None = None) -> DataFrame:
+    """Medal rows per country and sample edition, most first.
+
+    ``counted`` holds the rows of :func:`podium.plans.leaderboards.country_editions`
+    where they are stored; the fact is then not read. So it is for all samples.
+    """
+    rows, total = _medal_rows(fact, editions, counted)
+    return (rows.groupBy("region", "games").agg(total.alias("medals"))
             .orderBy(F.desc("medals"), F.asc_nulls_last("region"), F.asc("games")))
 
 
 def sample_country_entries(fact: DataFrame, countries: DataFrame | Sequence[str],
-                           editions: Sequence[str] = SAMPLE_EDITIONS) -> DataFrame:
+                           editions: Sequence[str] = SAMPLE_EDITIONS, counted: DataFrame | None = None) -> DataFrame:
     """Entries (rows, not distinct ids) per sample country and sample edition.
 
     ``countries`` is a list or a one-column DataFrame ``country`` such as
     :func:`sample_countries` (joined as a semi-join, broadcast after its
     size is checked). One row per (country, edition) pair with entries.
     """
-    return (_in_countries(fact.where(F.col("games").isin(*editions)), countries)
-            .groupBy("region", "games").agg(F.count(F.lit(1)).alias("athletes"))
+    rows, total = _entries(fact, editions, counted)
+    return (_in_countries(rows, countries).groupBy("region", "games").agg(total.alias("athletes"))
             .orderBy(F.desc("athletes"), F.asc("region"), F.asc("games")))
 
 
 def sample_country_medals(fact: DataFrame, countries: DataFrame | Sequence[str],
-                          editions: Sequence[str] = SAMPLE_EDITIONS) -> DataFrame:
+                          editions: Sequence[str] = SAMPLE_EDITIONS, counted: DataFrame | None = None) -> DataFrame:
     """Medal rows per sample country and sample edition, most first."""
-    return (_in_countries(fact.where(is_medal() & F.col("games").isin(*editions)), countries)
-            .groupBy("region", "games").agg(F.count(F.lit(1)).alias("medals"))
+    rows, total = _medal_rows(fact, editions, counted)
+    return (_in_countries(rows, countries).groupBy("region", "games").agg(total.alias("medals"))
             .orderBy(F.desc("medals"), F.asc("region"), F.asc("games")))
 
 

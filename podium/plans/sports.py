@@ -41,21 +41,52 @@ def _edition_paired(groups: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("medal_athlete_ratio"), F.asc_nulls_last("sport")))
 
 
-def sport_medal_ratio(fact: DataFrame) -> DataFrame:
-    """Per sport with medal rows: the edition-paired athlete and medal means and ratio."""
-    groups = (fact.groupBy("games", "sport")
-              .agg(F.count_distinct("id").alias("a"),
-                   F.count(F.when(is_medal(), F.col("id"))).alias("m"),
-                   F.count_if(is_medal()).alias("medal_rows"))
-              .withColumn("has_a", F.lit(True))
-              .withColumn("has_m", F.col("medal_rows") > 0))
-    return _edition_paired(groups)
+def sport_editions(fact: DataFrame) -> DataFrame:
+    """Per edition and sport: distinct athletes, medal rows with an id, and medal rows, of all
+    events and, as ``solo_``, of those outside team events.
+
+    The rows of an athlete are added up first, so that both share one pass over
+    the fact and one shuffle.
+    """
+    solo = is_individual(sport=F.lit(""))  # the event alone decides; sports are left out later
+    per_athlete = (fact.select("games", "sport", "id", is_medal().alias("won"), solo.alias("solo"))
+                   .groupBy("games", "sport", "id")
+                   .agg(F.count_if("won").alias("medals"), F.count_if("solo").alias("solo_rows"),
+                        F.count_if(F.col("won") & F.col("solo")).alias("solo_medals")))
+    known = F.col("id").isNotNull()
+    return (per_athlete.groupBy("games", "sport")
+            .agg(F.count("id").alias("athletes"), F.sum("medals").alias("medal_rows"),
+                 F.sum(F.when(known, F.col("medals")).otherwise(0)).alias("medals"),
+                 F.count(F.when(F.col("solo_rows") > 0, F.col("id"))).alias("solo_athletes"),
+                 F.sum("solo_rows").alias("solo_rows"), F.sum("solo_medals").alias("solo_medal_rows"),
+                 F.sum(F.when(known, F.col("solo_medals")).otherwise(0)).alias("solo_medals")))
+
+
+def sport_medal_ratio(fact: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Per sport with medal rows: the edition-paired athlete and medal means and ratio.
+
+    ``counted`` holds the rows of :func:`sport_editions` where they are stored;
+    the fact is then not read.
+    """
+    if counted is None:
+        counted = (fact.groupBy("games", "sport")
+                   .agg(F.count_distinct("id").alias("athletes"),
+                        F.count(F.when(is_medal(), F.col("id"))).alias("medals"),
+                        F.count_if(is_medal()).alias("medal_rows")))
+    return _edition_paired(counted.select("games", "sport", F.col("athletes").alias("a"), F.lit(True).alias("has_a"),
+                                          F.col("medals").alias("m"), (F.col("medal_rows") > 0).alias("has_m")))
 
 
 def sport_medal_ratio_individual(fact: DataFrame, athlete_exclude: Iterable[str] = TEAM_SPORTS,
-                                 medal_exclude: Iterable[str] = TEAM_SPORTS_WITH_CRICKET) -> DataFrame:
+                                 medal_exclude: Iterable[str] = TEAM_SPORTS_WITH_CRICKET,
+                                 counted: DataFrame | None = None) -> DataFrame:
     """:func:`sport_medal_ratio` over individual events, with one team-sport
     list for athlete groups and another for medal groups."""
+    if counted is not None:  # of events outside team events; only the sport is still to be judged
+        has_a, has_m = (F.coalesce(is_individual(F.lit(""), team_sports=exclude), F.lit(False)) & (F.col(rows) > 0)
+                        for exclude, rows in ((athlete_exclude, "solo_rows"), (medal_exclude, "solo_medal_rows")))
+        return _edition_paired(counted.select("games", "sport", F.col("solo_athletes").alias("a"), has_a.alias("has_a"),
+                                              F.col("solo_medals").alias("m"), has_m.alias("has_m")))
     a_cond = F.coalesce(is_individual(team_sports=athlete_exclude), F.lit(False))
     m_cond = F.coalesce(is_medal() & is_individual(team_sports=medal_exclude), F.lit(False))
     groups = (fact.where(a_cond | m_cond)

@@ -20,6 +20,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from podium.functions.columns import is_mixed_event
 from podium.plans import countries, hosting, leaderboards, participation, samples, sports, storage
 from podium.plans.fact import DEFAULT_OVERRIDES
 from podium.plans.samples import SAMPLE_EDITIONS
@@ -75,8 +76,16 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
     top_m = _step("top5_medals", lambda: ws.save(
         leaderboards.rank_countries(editions_of.where("medals > 0"), hosts, "medals"), "top5_medals"))
     known = editions_of.where("region is not null")
-    means = _step("hosting_means", lambda: hosting.arm_means(hosting.edition_arms(known, hosts)))
-    averages = _step("country_averages", lambda: countries.edition_means(known.withColumnRenamed("entries", "athlete_rows")))
+    means = _step("hosting_means", lambda: ws.save(
+        hosting.arm_means(hosting.edition_arms(known, hosts)), "hosting_means"))
+    averages = _step("country_averages", lambda: ws.save(
+        countries.edition_means(known.withColumnRenamed("entries", "athlete_rows")), "country_averages"))
+    # Both reports on individual events, and both on sports, need the same counts with other sports left out.
+    solo = _step("individual_editions", lambda: ws.save(countries.individual_editions(fact), "individual_editions"))
+    sport_counts = _step("sport_editions", lambda: ws.save(sports.sport_editions(fact), "sport_editions"))
+    # Few entries are in mixed events; the results about these read no others.
+    mixed = _step("mixed_entries", lambda: ws.save(
+        fact.where(is_mixed_event()).select("id", "sex", "games", "sport", "event", "medal"), "mixed_entries"))
 
     views = {
         "athletes_mixed_events": lambda: participation.mixed_athletes(fact),
@@ -96,14 +105,14 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
         "medals_by_sex": lambda: participation.medals_by_sex(fact),
         "summer_participation": lambda: participation.summer_participation(fact),
         "winter_participation": lambda: participation.winter_participation(fact),
-        "mixed_mean_id_by_sport": lambda: participation.mixed_mean_id_by_sport(fact),
+        "mixed_mean_id_by_sport": lambda: participation.mixed_mean_id_by_sport(mixed),
         "athletes_by_event_type": lambda: participation.athletes_by_event_type(fact),
-        "mixed_medal_ratio": lambda: participation.mixed_medal_ratio(fact),
-        "mixed_gold_ratio": lambda: participation.mixed_gold_ratio(fact),
-        "mixed_score_ratio": lambda: participation.mixed_score_ratio(fact),
-        "sample_medals": lambda: samples.sample_medals(fact, editions),
-        "sample_country_entries": lambda: samples.sample_country_entries(fact, countries_list, editions),
-        "sample_country_medals": lambda: samples.sample_country_medals(fact, countries_list, editions),
+        "mixed_medal_ratio": lambda: participation.mixed_medal_ratio(mixed),
+        "mixed_gold_ratio": lambda: participation.mixed_gold_ratio(mixed),
+        "mixed_score_ratio": lambda: participation.mixed_score_ratio(mixed),
+        "sample_medals": lambda: samples.sample_medals(fact, editions, editions_of),
+        "sample_country_entries": lambda: samples.sample_country_entries(fact, countries_list, editions, editions_of),
+        "sample_country_medals": lambda: samples.sample_country_medals(fact, countries_list, editions, editions_of),
         "top5_athletes": lambda: top_a,
         "top5_medals": lambda: top_m,
         "host_first_athletes": lambda: leaderboards.host_first_athletes(top_a),
@@ -124,10 +133,10 @@ def run_study(spark: SparkSession, source_dir: str, namespace: str = "podium", f
         "hosting_ab_totals": lambda: hosting.averages_totals(hosting.averages_side_by_side(means)),
         "country_averages": lambda: averages,
         "country_correlation": lambda: countries.correlation_of_means(averages),
-        "country_averages_individual": lambda: countries.country_averages_individual(fact),
-        "country_correlation_individual": lambda: countries.country_correlation_individual(fact),
-        "sport_medal_ratio": lambda: sports.sport_medal_ratio(fact),
-        "sport_medal_ratio_individual": lambda: sports.sport_medal_ratio_individual(fact),
+        "country_averages_individual": lambda: countries.country_averages_individual(fact, counted=solo),
+        "country_correlation_individual": lambda: countries.country_correlation_individual(fact, solo),
+        "sport_medal_ratio": lambda: sports.sport_medal_ratio(fact, sport_counts),
+        "sport_medal_ratio_individual": lambda: sports.sport_medal_ratio_individual(fact, counted=sport_counts),
     }
     def count(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, make = item

@@ -104,7 +104,10 @@ def test_study_stores_what_single_queries_give(spark, sf0001):
     tables.run_study(spark, sf0001)
     assert not spark.table("podium.country_editions").isEmpty()  # counted once for most of these
     for name in ("hosting_correlation", "hosting_ab_totals", "hosting_impact_medals", "country_averages", "country_correlation",
-                 "host_top5_medals_by_country", "athletes_by_sex"):
+                 "host_top5_medals_by_country", "athletes_by_sex", "sample_medals", "sample_country_entries",
+                 "sample_country_medals", "mixed_mean_id_by_sport", "mixed_medal_ratio", "mixed_gold_ratio", "mixed_score_ratio",
+                 "country_averages_individual", "country_correlation_individual", "sport_medal_ratio",
+                 "sport_medal_ratio_individual"):
         assert bag(spark.table(f"podium.result_{name}").collect()) == bag(getattr(analyses, name)(spark, sf0001).collect())
 
 
