@@ -144,10 +144,10 @@ def clean_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the repaired fact beside the fact, and the number of repairs per column."""
     ws = Workspace(spark, NAMESPACE)
     fact = current_inputs(spark, source_dir).fact
-    sports = ws.save(repair.event_sports(fact), "event_sports")
-    repaired = repair.repair_entries(fact, sports)
-    ws.save(repair.count_repairs(repaired), "repair_counts")
-    return ws.save(repair.merge_repeats(repaired), "clean_results")
+    forms = ws.save(repair.written_forms(fact), "written_forms")
+    sports = ws.save(repair.event_sports(forms), "event_sports")
+    ws.save(repair.count_repairs(repair.repair_entries(forms, sports)), "repair_counts")
+    return ws.save(repair.merge_repeats(repair.repair_entries(fact, sports)), "clean_results")
 
 
 def forecast_country_medals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -38,6 +38,43 @@ def test_repairing_again_changes_nothing(spark, odd_dir):
     assert bag(repair.merge_repeats(again).drop("copies").collect()) == bag(once.drop("copies").collect())
 
 
+@pytest.fixture(scope="module")
+def untidy(spark):
+    """Made-up entries with blanks, unknown values and repeated rows."""
+    draw = random.Random(3)
+    values = {"id": [1, 2, None], "name": ["Ann", " Ann", "", None], "sex": ["F", "m", "x", None], "team": ["Alder", "Alder ", None],
+              "city": ["Oslo", "  ", None], "sport": ["Rowing", " Rowing", "Sailing", None],
+              "event": ["Rowing Women's Eights", "Rowing Men's Eights ", "Sailing Mixed Open", " ", None], "medal": ["Gold", None]}
+    return entries(spark, [{c: draw.choice(v) for c, v in values.items()} for _ in range(900)] * 2).localCheckpoint()
+
+
+def test_few_written_forms_stand_for_all_entries(untidy):
+    forms = repair.written_forms(untidy)
+    assert forms.agg(F.sum("entries")).first()[0] == untidy.count() > 2 * forms.count()
+    sports = repair.event_sports(untidy)
+    assert bag(repair.event_sports(forms).collect()) == bag(sports.collect())
+    repaired = repair.repair_entries(untidy, sports)
+    expected = {c: sum(r[c] != r[f"was_{c}"] for r in repaired.collect()) for c in repair.REPAIRED}
+    assert all(expected.values())
+    for rows in (forms, untidy):
+        assert dict(map(tuple, repair.count_repairs(repair.repair_entries(rows, sports)).collect())) == expected
+
+
+def test_repairs_of_no_entries_are_none(untidy):
+    none = repair.written_forms(untidy.limit(0))
+    assert {r.changed for r in repair.count_repairs(repair.repair_entries(none, repair.event_sports(none))).collect()} == {0}
+
+
+def test_only_equal_rows_are_merged(spark, untidy):
+    repaired = repair.repair_entries(untidy, repair.event_sports(untidy))
+    expected = Counter(tuple(r) for r in repaired.select(*FACT_COLUMNS).collect())
+    assert {tuple(r)[:-1]: r.copies for r in repair.merge_repeats(repaired).collect()} == expected
+    row = {"id": 1, "name": "Ann", "games": "2000 Summer", "event": "Foil"}  # the same entry for two teams stays two rows
+    two = entries(spark, [row | {"team": "Alder"}, row | {"team": "Birch"}, row | {"team": "Birch"}])
+    merged = repair.merge_repeats(repair.repair_entries(two, repair.event_sports(two)))
+    assert sorted((r.team, r.copies) for r in merged.collect()) == [("Alder", 1), ("Birch", 2)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_medal_awards_equal_brute_force(spark, data_root, folder):
     found, expected = analyses.medal_awards(spark, f"{data_root}/{folder}").collect(), defaultdict(lambda: [set(), set(), set()])
